@@ -7,17 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows.  Larger
-# dimensions go through a shuffle join, where adaptive execution splits the
-# partitions of hot keys (one supplier or buyer can carry a large share of facts).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_enough_to_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1`` rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def lookup_key(
     facts: DataFrame,
     dim: DataFrame,
@@ -25,17 +14,20 @@ def lookup_key(
     id_col: str,
     out_col: str | None = None,
     fallback: int | None = None,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left-join facts to a key-unique dimension and add its surrogate key.
 
     ``on`` pairs a fact column with a dimension column.  A miss gives
     ``fallback`` when one is given, else NULL.
+
+    No broadcast is forced.  Dimensions are materialised tables, so the planner
+    knows their size and broadcasts one only below
+    ``spark.sql.autoBroadcastJoinThreshold``; above it the join shuffles, and
+    adaptive execution splits the partitions of hot keys (one supplier or buyer
+    can carry a large share of the facts).
     """
     out_col = out_col or id_col
     right = dim.select(*[F.col(d).alias(f"_k{i}") for i, (_, d) in enumerate(on)], F.col(id_col).alias("_id"))
-    if small_enough_to_broadcast(right, broadcast_limit):
-        right = F.broadcast(right)
     cond = [F.col(f) == F.col(f"_k{i}") for i, (f, _) in enumerate(on)]
     joined = facts.join(right, cond, "left")
     value = F.col("_id") if fallback is None else F.coalesce(F.col("_id"), F.lit(fallback).cast("bigint"))

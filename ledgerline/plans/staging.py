@@ -53,7 +53,10 @@ class FeedReplay:
         self.runs = runs
         self._materialize = materialize
         self.cols = spec.feed_columns
-        taken = rows.join(file_runs(rows, runs), "file_name")
+        # The file-to-run table has one row per delivered file; written out, its
+        # exact size lets the planner broadcast it instead of the feed.
+        self.file_runs = materialize(file_runs(rows, runs))
+        taken = rows.join(self.file_runs, "file_name")
         self.batch = taken.join(runs.select("rn", "run_ts", "run_date"), "rn")
 
     # -- marks and kept rows -------------------------------------------------
@@ -74,33 +77,50 @@ class FeedReplay:
             .select("rn", F.max(saved_top).over(earlier).alias("mark"))
         )
 
-    @cached_property
-    def kept(self) -> DataFrame:
-        """Distinct kept rows of every run, as if every run succeeded."""
-        ok = (
+    def keep_rule(self) -> Column:
+        """Rows a run keeps: an order id, and a date from the mark to the run date."""
+        return (
             F.col("order_src_id").isNotNull()
             & F.col("order_dt").isNotNull()
             & (F.col("order_dt") <= F.col("run_date"))
             & (F.col("mark").isNull() | (F.col("order_dt") >= F.col("mark")))
         )
-        kept = self.batch.join(self.marks, "rn").where(ok).select("rn", "run_ts", "run_date", *self.cols).distinct()
-        return self._materialize(kept)
+
+    def kept_lines(self) -> DataFrame:
+        """Delivered rows each run keeps, with their file and line (copies included)."""
+        return self.batch.join(self.marks, "rn").where(self.keep_rule())
+
+    @cached_property
+    def kept_sets(self) -> DataFrame:
+        """Per run and order id, the set of distinct kept rows (as if every run succeeded).
+
+        ``collect_set`` is aggregated partially on each task, so a hot group of
+        identical copies shrinks to one element before the shuffle.
+        """
+        others = [c for c in self.cols if c != "order_src_id"]
+        sets = (
+            self.kept_lines()
+            .groupBy("rn", "run_ts", "run_date", "order_src_id")
+            .agg(F.collect_set(F.struct(*others)).alias("rows"))
+        )
+        return self._materialize(sets)
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        """Distinct kept rows of every run, as if every run succeeded."""
+        exploded = self.kept_sets.select("rn", "run_ts", "run_date", "order_src_id", F.explode("rows").alias("_r"))
+        cols = [F.col(c) if c == "order_src_id" else F.col(f"_r.{c}").alias(c) for c in self.cols]
+        return exploded.select("rn", "run_ts", "run_date", *cols)
 
     @cached_property
     def first_failure(self) -> int | None:
         """The first run whose batch holds two different kept rows for one id, if any."""
-        row = (
-            self.kept.groupBy("rn", "order_src_id")
-            .count()
-            .where("count > 1")
-            .agg(F.min("rn").alias("r"))
-            .first()
-        )
+        row = self.kept_sets.where(F.size("rows") > 1).agg(F.min("rn").alias("r")).first()
         return None if row is None or row["r"] is None else int(row["r"])
 
     def conflicts(self) -> DataFrame:
         """``(rn, order_src_id, rows)`` of every id with several kept rows in one batch."""
-        return self.kept.groupBy("rn", "order_src_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        return self.kept_sets.where(F.size("rows") > 1).select("rn", "order_src_id", F.size("rows").alias("rows"))
 
     # -- applied events -------------------------------------------------------
     def events(self, limit: int | None) -> DataFrame:
@@ -228,12 +248,13 @@ class FeedReplay:
         )
         # Copies collapse in the partial aggregation, so a hot group of repeats
         # never lands whole on one task.
+        others = [c for c in self.cols if c != "order_src_id"]
         copies = (
             rows.where(F.col("_cls") == "pass")
-            .groupBy("rn", *self.cols)
-            .agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("rn", "order_src_id")
+            .agg(F.count(F.lit(1)).alias("_n"), F.size(F.collect_set(F.struct(*others))).alias("_d"))
             .groupBy("rn")
-            .agg((F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"))
+            .agg(F.sum(F.col("_n") - F.col("_d")).alias("repeated_rows"))
         )
         applied = self.run_counts(fail).select(
             "rn", F.col("inserted").alias("inserted_rows"), (F.col("applied") - F.col("inserted")).alias("matched_rows")

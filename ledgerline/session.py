@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,13 +26,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
-    Used for intermediate results that several later steps read, so that a
-    lost executor recomputes from the checkpoint instead of from the feeds.
+    Used for intermediate results that several later steps read.  The written
+    table cuts the lineage (a lost executor re-reads it instead of recomputing
+    from the feeds), is computed by a single job, and later reads get column
+    pruning, filter pushdown and exact size statistics for join planning.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_session(cores: int = 8, app: str = "ledgerline") -> SparkSession:
