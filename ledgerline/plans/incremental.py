@@ -1,0 +1,393 @@
+"""Daily operation: apply one scheduled run to a warehouse stored as Parquet tables.
+
+:class:`TableStore` keeps every table as numbered versions under one folder;
+a write creates the next version and marks it complete last, so a plan never
+overwrites a table it is still reading and a stopped run leaves the previous
+version in place.  Facts are insert-only and appended by quarter partition.
+
+:func:`run_once` executes the twenty steps of one run with the merge
+operators: staging upserts, cleaning, insert-only dimensions, the type 2
+product merge, the core fact insert, type 1 mart copies and the mart change
+merge, then the load state and the audit rows.  Every step is idempotent, so a
+run stopped before its state write can simply be executed again.
+
+:func:`backfill` writes the tables of a :class:`Warehouse` (the set-based
+replay of a schedule) into a store, so a store can start from history and
+continue run by run.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.functions.calendar import date_parts, quarter_start
+from ledgerline.functions.keys import composite_key, fact_row_id, key_text
+from ledgerline.operators.keys import surrogate_keys
+from ledgerline.operators.lookup import distinct_on_key, lookup_key
+from ledgerline.operators.merge import ACTION, insert_if_absent, merge_changed, scd1_overwrite, upsert_columns
+from ledgerline.operators.scd import inferred_members, scd2_merge
+from ledgerline.operators.watermark import load_failure_record, watermark_advance
+from ledgerline.plans.first_load import conformed_sales, latest_sale_per_product
+from ledgerline.plans.warehouse import PRODUCT_TRACKED, STEPS, Warehouse
+from ledgerline.schemas import FACT_COLUMNS, GLOBAL, LOCAL, MEASURES, NOT_AVAILABLE, UNKNOWN, UNKNOWN_MEMBER_ID, UPDATED_ON_MATCH, FeedSpec
+
+
+class StagingConflict(RuntimeError):
+    """A staging batch holds two different rows for one order id."""
+
+
+class TableStore:
+    """Versioned Parquet tables under ``root`` (a shared folder on a cluster)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self, name: str) -> list[int]:
+        folder = os.path.join(self.root, name)
+        if not os.path.isdir(folder):
+            return []
+        done = []
+        for entry in os.listdir(folder):
+            if entry.startswith("v") and os.path.exists(os.path.join(folder, entry, "_SUCCESS")):
+                done.append(int(entry[1:]))
+        return sorted(done)
+
+    def path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v{version:06d}"
+
+    def read(self, name: str) -> DataFrame:
+        versions = self._versions(name)
+        if not versions:
+            raise FileNotFoundError(name)
+        return self.spark.read.parquet(self.path(name, versions[-1]))
+
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Write the next version of a table; readers switch to it once it is complete."""
+        versions = self._versions(name)
+        nxt = (versions[-1] + 1) if versions else 1
+        w = df.write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(partition_by)
+        w.parquet(self.path(name, nxt))
+
+    def append_facts(self, name: str, df: DataFrame) -> None:
+        """Append insert-only facts to the current version, partitioned by quarter of ``order_dt``."""
+        versions = self._versions(name)
+        path = self.path(name, versions[-1] if versions else 1)
+        out = df.withColumn("order_quarter", quarter_start("order_dt"))
+        out.write.mode("append").partitionBy("order_quarter").parquet(path)
+
+    def read_facts(self, name: str) -> DataFrame:
+        return self.read(name).drop("order_quarter")
+
+
+def backfill(store: TableStore, wh: Warehouse) -> None:
+    """Write every table of a replayed warehouse, its load state and taken files into ``store``."""
+    from ledgerline.plans.loads import layer_tables
+
+    for name, df in layer_tables(wh).items():
+        if name in ("ce_fact_sales", "dwh_fact_sales"):
+            store.write(name, df.withColumn("order_quarter", quarter_start("order_dt")), partition_by="order_quarter")
+        elif name == "ce_product_scd2":
+            store.write(name, wh.ce_product.drop("open_rn", "closed_in", "version_no"))
+        else:
+            store.write(name, df)
+    state = wh.stage_state("LOCAL").unionByName(wh.stage_state("GLOBAL"))
+    store.write("incremental_load_log", state)
+    store.write("clean_load_log", wh.clean_state("LOCAL").unionByName(wh.clean_state("GLOBAL")))
+    taken = None
+    for feed in (wh.local, wh.glob):
+        limit = wh.local_stage_limit if feed is wh.local else wh.global_stage_limit
+        f = feed.file_runs
+        if limit is not None:
+            f = f.where(F.col("rn") < limit)
+        f = f.select(F.lit(feed.spec.entity).alias("feed"), "file_name")
+        taken = f if taken is None else taken.unionByName(f)
+    store.write("taken_files", taken)
+
+
+def _fill_clean(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    fills = {}
+    for c in ("product_src_id", "buyer_src_id", "branch_src_id"):
+        fills[c] = F.coalesce(c, F.lit(0))
+    for c in spec.text_columns:
+        fills[c] = F.coalesce(c, F.lit(NOT_AVAILABLE))
+    for c in MEASURES:
+        fills[c] = F.coalesce(c, F.lit(0).cast("decimal(10,2)"))
+    return df.withColumns(fills)
+
+
+def _stage(store: TableStore, rows: DataFrame, spec: FeedSpec, run_ts: dt.datetime) -> tuple[int, int]:
+    """One staging run of a feed: returns (inserted, updated); raises on a conflicting batch."""
+    taken = store.read("taken_files").where(F.col("feed") == spec.entity).select("file_name")
+    batch = rows.where(F.col("received_at") <= F.lit(run_ts)).join(taken, "file_name", "left_anti")
+    staged = store.read(spec.staged_table)
+    state = store.read("incremental_load_log")
+    top = staged.agg(F.max("order_dt")).first()[0]
+    mark = top
+    if mark is None:
+        mark = batch.agg(F.min("order_dt")).first()[0]
+    run_date = run_ts.date()
+    keep = F.col("order_src_id").isNotNull() & F.col("order_dt").isNotNull() & (F.col("order_dt") <= F.lit(run_date))
+    if mark is not None:
+        keep = keep & (F.col("order_dt") >= F.lit(mark))
+    kept = batch.where(keep).select(*spec.feed_columns).distinct().withColumn("insert_dt", F.lit(run_ts).cast("timestamp_ntz"))
+    try:
+        merged = upsert_columns(staged, kept, ["order_src_id"], UPDATED_ON_MATCH)
+    except ValueError as err:
+        failed = load_failure_record(state, spec.stage_state_name, str(err))
+        store.write("incremental_load_log", failed)
+        raise StagingConflict(str(err)) from err
+    merged = merged.cache()
+    changed_cur = F.struct(*UPDATED_ON_MATCH)
+    before = staged.select("order_src_id", F.struct(*UPDATED_ON_MATCH).alias("_old"))
+    counts = (
+        merged.join(before, "order_src_id", "left")
+        .agg(
+            F.count_if(F.col(ACTION) == "insert").alias("i"),
+            F.count_if(F.col(ACTION) == "update").alias("m"),
+            F.count_if((F.col(ACTION) == "update") & ~F.col("_old").eqNullSafe(changed_cur)).alias("u"),
+            F.max("order_dt").alias("top"),
+        )
+        .first()
+    )
+    store.write(spec.staged_table, merged.drop(ACTION))
+    merged.unpersist()
+    applied = int(counts["i"]) + int(counts["m"])
+    new_mark = counts["top"] if applied > 0 else None
+    store.write("incremental_load_log", watermark_advance(state, spec.stage_state_name, new_mark, applied))
+    # Files count as taken only once the state is stored: a run stopped before
+    # this point takes them again, and re-applying its rows changes nothing.
+    files = batch.select(F.lit(spec.entity).alias("feed"), "file_name").distinct()
+    store.write("taken_files", store.read("taken_files").unionByName(files))
+    return int(counts["i"]), int(counts["u"])
+
+
+def _clean(store: TableStore, spec: FeedSpec, run_ts: dt.datetime) -> tuple[int, int]:
+    state = store.read("clean_load_log")
+    row = state.where(F.col("table_name") == spec.clean_state_name).first()
+    mark = row["last_order_date"] if row is not None else None
+    staged = store.read(spec.staged_table)
+    take = staged if mark is None else staged.where(F.col("order_dt") >= F.lit(mark))
+    clean = store.read(spec.clean_table)
+    src = _fill_clean(take, spec).withColumns(
+        {
+            "source_system": F.lit("SRC"),
+            "source_entity": F.lit(spec.entity),
+            "insert_dt": F.lit(run_ts).cast("timestamp_ntz"),
+        }
+    )
+    merged = upsert_columns(clean, src, ["order_src_id"], ["order_dt"], check_unique=False).cache()
+    old = clean.select("order_src_id", F.col("order_dt").alias("_old"))
+    c = (
+        merged.join(old, "order_src_id", "left")
+        .agg(
+            F.count_if(F.col(ACTION) == "insert").alias("i"),
+            F.count_if((F.col(ACTION) == "update") & (F.col("_old") != F.col("order_dt"))).alias("u"),
+            F.count_if(F.col(ACTION) != "keep").alias("n"),
+            F.max("order_dt").alias("top"),
+        )
+        .first()
+    )
+    store.write(spec.clean_table, merged.drop(ACTION))
+    merged.unpersist()
+    new_mark = c["top"] if int(c["n"]) > 0 else None
+    store.write("clean_load_log", watermark_advance(state, spec.clean_state_name, new_mark, int(c["n"])))
+    return int(c["i"]), int(c["u"])
+
+
+def _next_ids(existing: DataFrame, new: DataFrame, order_by: list[str], id_col: str) -> DataFrame:
+    start = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+    return surrogate_keys(new, order_by, id_col, start=max(int(start), 0))
+
+
+def _insert_new(store: TableStore, name: str, candidates: DataFrame, keys: list[str], id_col: str) -> int:
+    dim = store.read(name)
+    new = candidates.join(dim.select(*keys), keys, "left_anti")
+    keyed = _next_ids(dim, new, keys, id_col).select(*dim.columns)
+    merged = insert_if_absent(dim, keyed, keys)
+    n = merged.where(F.col(ACTION) == "insert").count()
+    store.write(name, merged.drop(ACTION))
+    return n
+
+
+def run_once(
+    spark: SparkSession,
+    store: TableStore,
+    local_rows: DataFrame,
+    global_rows: DataFrame,
+    run_id: int,
+    run_ts: dt.datetime,
+) -> DataFrame:
+    """Execute every step of one run against ``store``; returns the run's audit rows."""
+    ts = F.lit(run_ts).cast("timestamp_ntz")
+    run_date = run_ts.date()
+    audit: list[tuple] = []
+
+    def log(step: str, ins: int, upd: int, status: str = "SUCCESS") -> None:
+        audit.append((run_id, STEPS.index(step) + 1, step, ins, upd, status, run_ts))
+
+    for spec, rows, step in ((LOCAL, local_rows, "stage_local_sales"), (GLOBAL, global_rows, "stage_international_sales")):
+        try:
+            log(step, *_stage(store, rows, spec, run_ts))
+        except StagingConflict:
+            log(step, 0, 0, "FAILED")
+            return _audit_frame(spark, store, audit)
+    log("clean_local_sales", *_clean(store, LOCAL, run_ts))
+    log("clean_global_sales", *_clean(store, GLOBAL, run_ts))
+
+    sales = conformed_sales(store.read(LOCAL.clean_table), store.read(GLOBAL.clean_table))
+    valid = F.when(F.col("supplier_rating").between(1.0, 5.0), F.col("supplier_rating"))
+    sup = sales.groupBy("supplier_name", "supplier_country").agg(F.max(valid).alias("supplier_rating")).withColumns(
+        {"supplier_src_id": composite_key("supplier_name", "supplier_country"), "last_updated": ts}
+    )
+    log("dim_supplier", _insert_new(store, "ce_supplier", sup, ["supplier_name", "supplier_country"], "supplier_id"), 0)
+    places = sales.select("country", "city").distinct().withColumn("insert_dt", ts)
+    log("dim_geo", _insert_new(store, "ce_geo", places, ["country", "city"], "geo_id"), 0)
+    buyers = sales.select(key_text("buyer_src_id").alias("buyer_src_id")).distinct().withColumns(
+        {"buyer_name": F.lit(NOT_AVAILABLE), "buyer_country": F.lit(NOT_AVAILABLE), "insert_dt": ts}
+    )
+    log("dim_buyer", _insert_new(store, "ce_buyer", buyers, ["buyer_src_id"], "buyer_id"), 0)
+
+    # Type 2 products; suppliers a candidate names but the dimension lacks come first.
+    cands = latest_sale_per_product(sales)
+    suppliers = store.read("ce_supplier")
+    missing = inferred_members(
+        suppliers, cands, ["supplier_name", "supplier_country"],
+        {"supplier_rating": F.lit(None).cast("decimal(2,1)"), "last_updated": ts},
+    ).withColumn("supplier_src_id", composite_key("supplier_name", "supplier_country"))
+    if missing.limit(1).count():
+        _insert_new(store, "ce_supplier", missing, ["supplier_name", "supplier_country"], "supplier_id")
+    products = store.read("ce_product_scd2")
+    kept, new_versions = scd2_merge(products, cands, "product_src_id", PRODUCT_TRACKED, F.lit(run_date), "product_id")
+    new_versions = lookup_key(
+        new_versions, store.read("ce_supplier"),
+        [("supplier_name", "supplier_name"), ("supplier_country", "supplier_country")], "supplier_id",
+    ).withColumns({"product_name": F.lit(UNKNOWN), "last_updated": ts})
+    new_versions = _next_ids(products, new_versions, ["product_src_id"], "product_id").select(*products.columns)
+    closed = kept.where(F.col("is_active") == "N").join(
+        products.where(F.col("is_active") == "Y").select("product_id"), "product_id"
+    ).count()
+    opened = new_versions.count()
+    store.write("ce_product_scd2", kept.unionByName(new_versions))
+    log("dim_product_scd2", opened, closed)
+
+    branches = store.read("ce_branch")
+    seen = sales.select(key_text("branch_src_id").alias("branch_src_id")).distinct()
+    new_b = seen.join(branches.select("branch_src_id"), "branch_src_id", "left_anti").withColumns(
+        {"branch_name": F.lit(UNKNOWN), "branch_region": F.lit(UNKNOWN), "last_updated": ts, "insert_dt": ts}
+    )
+    new_b = _next_ids(branches, new_b, ["branch_src_id"], "branch_id").select(*branches.columns)
+    touched = branches.where(F.col("last_updated") != ts).count()
+    store.write("ce_branch", branches.withColumn("last_updated", ts).unionByName(new_b))
+    log("dim_branch", new_b.count(), touched)
+
+    dates = sales.select("order_dt").distinct()
+    times = store.read("ce_time")
+    new_t = dates.join(times.select(F.col("order_date").alias("order_dt")), "order_dt", "left_anti")
+    parts = date_parts("order_dt")
+    new_t = _next_ids(times, new_t, ["order_dt"], "time_id").select(
+        "time_id", F.col("order_dt").alias("order_date"), *[v.alias(k) for k, v in parts.items()], ts.alias("insert_dt")
+    )
+    n_t = new_t.count()
+    store.write("ce_time", times.unionByName(new_t))
+    log("dim_time", n_t, 0)
+    log("quarter_ranges_core", 0, 0)
+
+    # Core fact: clean rows whose (order id, date) is not yet a fact, LOCAL first.
+    facts = store.read_facts("ce_fact_sales")
+    fresh = sales.withColumnRenamed("order_src_id", "order_id").join(
+        facts.select("order_id", "order_dt"), ["order_id", "order_dt"], "left_anti"
+    )
+    fresh = distinct_on_key(fresh, ["order_id", "order_dt"], [F.when(F.col("source_entity") == "LOCAL", 0).otherwise(1)])
+    fresh = fresh.withColumns(
+        {"product_src_id": key_text("product_src_id"), "buyer_src_id": key_text("buyer_src_id"), "branch_src_id": key_text("branch_src_id")}
+    )
+    miss = UNKNOWN_MEMBER_ID
+    open_v = store.read("ce_product_scd2").where(F.col("is_active") == "Y")
+    f = lookup_key(fresh, open_v, [("product_src_id", "product_src_id")], "product_id", fallback=miss)
+    f = lookup_key(f, store.read("ce_supplier"), [("supplier_name", "supplier_name"), ("supplier_country", "supplier_country")], "supplier_id", fallback=miss)
+    f = lookup_key(f, store.read("ce_buyer"), [("buyer_src_id", "buyer_src_id")], "buyer_id", fallback=miss)
+    f = lookup_key(f, store.read("ce_branch"), [("branch_src_id", "branch_src_id")], "branch_id", fallback=miss)
+    f = lookup_key(f, store.read("ce_geo"), [("country", "country"), ("city", "city")], "geo_id", fallback=miss)
+    f = lookup_key(f, store.read("ce_time"), [("order_dt", "order_date")], "time_id", fallback=miss)
+    new_facts = f.select(
+        fact_row_id("order_id", "order_dt").alias("transaction_id"),
+        F.col("order_id").cast("bigint").alias("order_id"),
+        "order_dt", "product_id", "supplier_id", "buyer_id", "branch_id", "geo_id", "time_id",
+        *MEASURES, ts.alias("insert_dt"), F.lit("SRC").alias("source_system"), "source_entity",
+        F.col("order_id").cast("string").alias("source_id"), "shipping_type", "shipping_cost",
+    )
+    new_facts = new_facts.cache()
+    n_f = new_facts.count()
+    store.append_facts("ce_fact_sales", new_facts)
+    new_facts.unpersist()
+    log("full_load", n_f, 0)
+
+    # Mart: type 1 copies, insert-only copies, then the fact change merge.
+    for name, core, keys in (("dwh_dim_geo", "ce_geo", ["geo_id"]), ("dwh_dim_buyer", "ce_buyer", ["buyer_id"]),
+                             ("dwh_dim_branch", "ce_branch", ["branch_id"]), ("dwh_dim_time", "ce_time", ["time_id"])):
+        mart = store.read(name)
+        src = store.read(core).select(*mart.columns)
+        if name != "dwh_dim_geo":
+            src = src.withColumn("insert_dt", ts)
+        merged = scd1_overwrite(mart, src, keys).cache()
+        old = mart.select(*keys, F.struct(*[c for c in mart.columns if c not in keys and c != "insert_dt"]).alias("_old"))
+        changed = merged.join(old, keys, "left").where(
+            (F.col(ACTION) == "update") & ~F.col("_old").eqNullSafe(F.struct(*[c for c in mart.columns if c not in keys and c != "insert_dt"]))
+        ).count()
+        inserted = merged.where(F.col(ACTION) == "insert").count()
+        store.write(name, merged.drop(ACTION))
+        merged.unpersist()
+        log("mart_" + name.replace("dwh_", "").replace("dim_", "dim_"), inserted, changed)
+    for name, core, keys, cols in (
+        ("dwh_dim_supplier", "ce_supplier", ["supplier_id"], ["supplier_id", "supplier_name", "supplier_country", "supplier_rating"]),
+        ("dwh_dim_product", "ce_product_scd2", ["product_id"], ["product_id", "product_name", "product_category", "supplier_id"]),
+    ):
+        mart = store.read(name)
+        merged = insert_if_absent(mart, store.read(core).select(*cols).withColumn("insert_dt", ts), keys)
+        inserted = merged.where(F.col(ACTION) == "insert").count()
+        store.write(name, merged.drop(ACTION))
+        log("mart_" + name.replace("dwh_", ""), inserted, 0)
+    log("quarter_ranges_mart", 0, 0)
+
+    mart_f = store.read_facts("dwh_fact_sales")
+    newest = mart_f.agg(F.max("insert_dt")).first()[0]
+    core_f = store.read_facts("ce_fact_sales")
+    delta = core_f if newest is None else core_f.where(F.col("insert_dt") >= F.lit(newest))
+    delta = delta.select(F.col("transaction_id").alias("fact_id"), *FACT_COLUMNS)
+    touched_q = delta.select(quarter_start("order_dt").alias("order_quarter")).distinct()
+    current = mart_f.join(touched_q, quarter_start(mart_f["order_dt"]) == touched_q["order_quarter"], "left_semi")
+    merged = merge_changed(
+        current, delta, ["order_id", "order_dt"],
+        ["sales_price", "revenue", "product_cost", "profit", "shipping_type", "shipping_cost"], "insert_dt", ts,
+    ).cache()
+    ins = merged.where(F.col(ACTION) == "insert").count()
+    upd = merged.where(F.col(ACTION) == "update").count()
+    if ins or upd:
+        untouched = mart_f.join(touched_q, quarter_start(mart_f["order_dt"]) == touched_q["order_quarter"], "left_anti")
+        store.write(
+            "dwh_fact_sales",
+            untouched.unionByName(merged.drop(ACTION)).withColumn("order_quarter", quarter_start("order_dt")),
+            partition_by="order_quarter",
+        )
+    merged.unpersist()
+    log("fact_sales_mart", ins, upd)
+    audit.append((run_id, 21, "run_complete", 0, 0, "SUCCESS", run_ts))
+    return _audit_frame(spark, store, audit)
+
+
+def _audit_frame(spark: SparkSession, store: TableStore, audit: list[tuple]) -> DataFrame:
+    schema = "run_id bigint, step_no int, step_name string, rows_inserted bigint, rows_updated bigint, status string, logged_at timestamp_ntz"
+    rows = spark.createDataFrame(audit, schema)
+    try:
+        log = store.read("execution_log").unionByName(rows)
+    except FileNotFoundError:
+        log = rows
+    store.write("execution_log", log)
+    return rows

@@ -61,13 +61,15 @@ class RunByRunLoad:
             " city varchar, sales_price decimal(10,2), revenue decimal(10,2), product_cost decimal(10,2), profit decimal(10,2),"
             " shipping_type varchar, shipping_cost decimal(10,2), run_id bigint)"
         )
+        self.recon: dict[tuple[int, str], dict] = {}
+        self.counts: dict[tuple[int, str], tuple[int, int]] = {}
         self.mark = {"L": None, "G": None}
         self.cmark = {"L": None, "G": None}
         self.status = {"L": "PENDING", "G": "PENDING"}
         self.stopped = False
 
     # -- one staging run -----------------------------------------------------
-    def stage(self, f: str, run_ts: dt.datetime) -> bool:
+    def stage(self, f: str, run_ts: dt.datetime, run_id: int = 0) -> bool:
         c = self.con
         cols = ", ".join(FEEDS[f])
         c.execute("drop table if exists batch")
@@ -87,10 +89,35 @@ class RunByRunLoad:
             "and order_dt is not null and order_dt >= ? and order_dt <= ?",
             [mark, run_ts.date()],
         )
+        feed_cols = ", ".join(FEEDS[f])
+        classes = c.execute(
+            f"""
+            with b as (
+                select *, case when order_dt is null then 'null_date' when order_dt > ? then 'future'
+                               when order_dt < ? then 'late' when order_src_id is null then 'null_id' else 'pass' end as cls,
+                          row_number() over (partition by {feed_cols} order by file_name, line_no) as copy_no
+                from batch)
+            select count(*), count(*) filter (where cls = 'null_date'), count(*) filter (where cls = 'future'),
+                   count(*) filter (where cls = 'late'), count(*) filter (where cls = 'null_id'),
+                   count(*) filter (where cls = 'pass' and copy_no > 1)
+            from b""",
+            [run_ts.date(), mark],
+        ).fetchone()
+        known = c.execute(f"select count(*) from kept where order_src_id in (select order_src_id from staged_{f})").fetchone()[0]
+        total = c.execute("select count(*) from kept").fetchone()[0]
+        changed = c.execute(
+            f"select count(*) from kept k join staged_{f} s using (order_src_id) where s.revenue is distinct from k.revenue "
+            "or s.product_cost is distinct from k.product_cost or s.profit is distinct from k.profit "
+            "or s.order_dt is distinct from k.order_dt"
+        ).fetchone()[0]
         clash = c.execute("select count(*) from (select order_src_id from kept group by 1 having count(*) > 1)").fetchone()[0]
+        rec = dict(zip(["batch_rows", "null_date_rows", "future_rows", "late_rows", "null_id_rows", "repeated_rows"], classes))
         if clash:
             self.status[f] = "FAILED"
+            self.recon[(run_id, f)] = {**rec, "inserted_rows": 0, "matched_rows": 0, "status": "FAILED"}
             return False
+        self.recon[(run_id, f)] = {**rec, "inserted_rows": total - known, "matched_rows": known, "status": "SUCCESS"}
+        self.counts[(run_id, "stage_" + f)] = (total - known, changed)
         c.execute(
             f"update staged_{f} s set revenue = k.revenue, product_cost = k.product_cost, profit = k.profit, "
             "order_dt = k.order_dt from kept k where s.order_src_id = k.order_src_id"
@@ -105,7 +132,7 @@ class RunByRunLoad:
         self.status[f] = "SUCCESS"
         return True
 
-    def clean(self, f: str, run_ts: dt.datetime) -> None:
+    def clean(self, f: str, run_ts: dt.datetime, run_id: int = 0) -> None:
         c = self.con
         cm = self.cmark[f]
         c.execute("drop table if exists taken_rows")
@@ -123,6 +150,13 @@ class RunByRunLoad:
             else:
                 filled.append(col)
         entity = "LOCAL" if f == "L" else "GLOBAL"
+        moved = c.execute(
+            f"select count(*) from clean_{f} t join taken_rows s using (order_src_id) where t.order_dt <> s.order_dt"
+        ).fetchone()[0]
+        new = c.execute(
+            f"select count(*) from taken_rows where order_src_id not in (select order_src_id from clean_{f})"
+        ).fetchone()[0]
+        self.counts[(run_id, "clean_" + f)] = (new, moved)
         c.execute(
             f"update clean_{f} t set order_dt = s.order_dt from taken_rows s where t.order_src_id = s.order_src_id"
         )
@@ -134,7 +168,33 @@ class RunByRunLoad:
         if c.execute("select count(*) from taken_rows").fetchone()[0] > 0:
             self.cmark[f] = c.execute(f"select max(order_dt) from clean_{f}").fetchone()[0]
 
+    def _sizes(self) -> dict[str, int]:
+        q = {
+            "supplier": "select count(*) from supplier",
+            "geo": "select count(*) from geo",
+            "buyer": "select count(*) from buyer",
+            "branch": "select count(*) from branch",
+            "dates": "select count(*) from dates",
+            "versions": "select count(*) from product",
+            "closed": "select count(*) from product where is_active = 'N'",
+            "fact": "select count(*) from fact",
+        }
+        return {k: self.con.execute(v).fetchone()[0] for k, v in q.items()}
+
     def core(self, run_id: int, run_ts: dt.datetime) -> None:
+        before = self._sizes()
+        self._core(run_id, run_ts)
+        after = self._sizes()
+        d = {k: after[k] - before[k] for k in after}
+        self.counts[(run_id, "dim_supplier")] = (d["supplier"], 0)
+        self.counts[(run_id, "dim_geo")] = (d["geo"], 0)
+        self.counts[(run_id, "dim_buyer")] = (d["buyer"], 0)
+        self.counts[(run_id, "dim_product_scd2")] = (d["versions"], d["closed"])
+        self.counts[(run_id, "dim_branch")] = (d["branch"], before["branch"])
+        self.counts[(run_id, "dim_time")] = (d["dates"], 0)
+        self.counts[(run_id, "full_load")] = (d["fact"], 0)
+
+    def _core(self, run_id: int, run_ts: dt.datetime) -> None:
         c = self.con
         c.execute("drop view if exists sales")
         c.execute(
@@ -210,14 +270,14 @@ class RunByRunLoad:
 
     def run_all(self) -> RunByRunLoad:
         for run_id, run_ts in self.runs:
-            ok = self.stage("L", run_ts)
+            ok = self.stage("L", run_ts, run_id)
             if not ok and self.stop_on_failure:
                 continue
-            ok = self.stage("G", run_ts) and ok
+            ok = self.stage("G", run_ts, run_id) and ok
             if not ok:
                 continue
-            self.clean("L", run_ts)
-            self.clean("G", run_ts)
+            self.clean("L", run_ts, run_id)
+            self.clean("G", run_ts, run_id)
             self.core(run_id, run_ts)
         return self
 

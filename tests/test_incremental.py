@@ -1,0 +1,79 @@
+"""Backfilling a store with the replay and then loading run by run equals replaying the whole schedule."""
+
+import os
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from ledgerline.plans.incremental import TableStore, backfill, run_once
+from ledgerline.plans.warehouse import Warehouse
+from ledgerline.schemas import GLOBAL, LOCAL
+from ledgerline.sources.feeds import read_feed, read_runs
+
+TAIL = 3
+
+
+def _rows(df, cols):
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, small_dir, tmp_path_factory):
+    local, glob, runs = read_feed(spark, small_dir, LOCAL), read_feed(spark, small_dir, GLOBAL), read_runs(spark, small_dir)
+    numbered = runs.withColumn("_k", F.row_number().over(Window.orderBy("run_ts", "run_id")))
+    total = numbered.count()
+    head = numbered.where(F.col("_k") <= total - TAIL).drop("_k")
+    tail = [(r["run_id"], r["run_ts"]) for r in numbered.where(F.col("_k") > total - TAIL).orderBy("_k").collect()]
+    store = TableStore(spark, str(tmp_path_factory.mktemp("store")))
+    backfill(store, Warehouse(spark, local, glob, head))
+    audits = [run_once(spark, store, local, glob, run_id, run_ts) for run_id, run_ts in tail]
+    return store, Warehouse(spark, local, glob, runs), audits, [t[0] for t in tail]
+
+
+def test_staged_and_clean_tables(loaded):
+    store, wh, _, _ = loaded
+    for entity, spec in (("LOCAL", LOCAL), ("GLOBAL", GLOBAL)):
+        cols = spec.feed_columns + ["insert_dt"]
+        assert _rows(store.read(spec.staged_table), cols) == _rows(wh.staged(entity), cols)
+        cols = spec.feed_columns + ["source_system", "source_entity", "insert_dt"]
+        assert _rows(store.read(spec.clean_table), cols) == _rows(wh.clean(entity), cols)
+
+
+def test_dimensions_and_history(loaded):
+    store, wh, _, _ = loaded
+    cols = ["supplier_name", "supplier_country", "supplier_rating", "supplier_src_id", "last_updated"]
+    assert _rows(store.read("ce_supplier"), cols) == _rows(wh.ce_supplier, cols)
+    assert _rows(store.read("ce_geo"), ["country", "city", "insert_dt"]) == _rows(wh.ce_geo, ["country", "city", "insert_dt"])
+    assert _rows(store.read("ce_buyer"), ["buyer_src_id", "insert_dt"]) == _rows(wh.ce_buyer, ["buyer_src_id", "insert_dt"])
+    cols = ["branch_src_id", "branch_name", "last_updated", "insert_dt"]
+    assert _rows(store.read("ce_branch"), cols) == _rows(wh.ce_branch, cols)
+    assert _rows(store.read("ce_time"), ["order_date", "week", "insert_dt"]) == _rows(wh.ce_time, ["order_date", "week", "insert_dt"])
+    cols = ["product_src_id", "product_category", "supplier_name", "supplier_country", "start_dt", "end_dt", "is_active", "last_updated"]
+    assert _rows(store.read("ce_product_scd2"), cols) == _rows(wh.ce_product, cols)
+
+
+def test_facts(loaded):
+    store, wh, _, _ = loaded
+    def described(facts, products):
+        return facts.join(products.select("product_id", "product_src_id", "start_dt"), "product_id", "left")
+    cols = ["order_id", "order_dt", "source_entity", "product_src_id", "start_dt", "revenue", "profit", "shipping_cost", "insert_dt"]
+    mine = described(store.read_facts("ce_fact_sales"), store.read("ce_product_scd2"))
+    theirs = described(wh.core_fact(), wh.ce_product)
+    assert _rows(mine, cols) == _rows(theirs, cols)
+    mart = store.read_facts("dwh_fact_sales")
+    assert _rows(mart, ["order_id", "order_dt", "insert_dt", "revenue"]) == _rows(wh.mart_fact(), ["order_id", "order_dt", "insert_dt", "revenue"])
+    assert mart.count() == mart.select("order_id", "order_dt").distinct().count()
+
+
+def test_audit_counts(loaded):
+    store, wh, audits, run_ids = loaded
+    steps = ["stage_local_sales", "stage_international_sales", "clean_local_sales", "clean_global_sales", "dim_supplier",
+             "dim_geo", "dim_buyer", "dim_product_scd2", "dim_branch", "dim_time", "full_load", "mart_dim_geo",
+             "mart_dim_supplier", "mart_dim_buyer", "mart_dim_branch", "mart_dim_product", "mart_dim_time", "fact_sales_mart"]
+    log = wh.execution_log.where(F.col("run_id").isin(run_ids) & F.col("step_name").isin(steps))
+    cols = ["run_id", "step_name", "rows_inserted", "rows_updated", "status"]
+    mine = audits[0]
+    for a in audits[1:]:
+        mine = mine.unionByName(a)
+    assert _rows(mine.where(F.col("step_name").isin(steps)), cols) == _rows(log, cols)
