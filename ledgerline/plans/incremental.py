@@ -19,10 +19,12 @@ continue run by run.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.calendar import date_parts, quarter_start
 from ledgerline.functions.keys import composite_key, fact_row_id, key_text
@@ -60,20 +62,33 @@ class TableStore:
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
 
+    def _local(self, path: str) -> str:
+        return path[len("file:"):] if path.startswith("file:") else path
+
     def read(self, name: str) -> DataFrame:
         versions = self._versions(name)
         if not versions:
             raise FileNotFoundError(name)
-        return self.spark.read.parquet(self.path(name, versions[-1]))
+        path = self.path(name, versions[-1])
+        with open(os.path.join(self._local(path), "_schema.json"), encoding="utf-8") as fh:
+            schema = T.StructType.fromJson(json.load(fh))
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _save_schema(self, path: str, schema: T.StructType) -> None:
+        # Kept beside the data so that an empty version still reads with its columns.
+        with open(os.path.join(self._local(path), "_schema.json"), "w", encoding="utf-8") as fh:
+            json.dump(schema.jsonValue(), fh)
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Write the next version of a table; readers switch to it once it is complete."""
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
+        path = self.path(name, nxt)
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(partition_by)
-        w.parquet(self.path(name, nxt))
+        w.parquet(path)
+        self._save_schema(path, df.schema)
 
     def append_facts(self, name: str, df: DataFrame) -> None:
         """Append insert-only facts to the current version, partitioned by quarter of ``order_dt``."""
@@ -81,6 +96,7 @@ class TableStore:
         path = self.path(name, versions[-1] if versions else 1)
         out = df.withColumn("order_quarter", quarter_start("order_dt"))
         out.write.mode("append").partitionBy("order_quarter").parquet(path)
+        self._save_schema(path, out.schema)
 
     def read_facts(self, name: str) -> DataFrame:
         return self.read(name).drop("order_quarter")
@@ -122,8 +138,14 @@ def _fill_clean(df: DataFrame, spec: FeedSpec) -> DataFrame:
     return df.withColumns(fills)
 
 
-def _stage(store: TableStore, rows: DataFrame, spec: FeedSpec, run_ts: dt.datetime) -> tuple[int, int]:
-    """One staging run of a feed: returns (inserted, updated); raises on a conflicting batch."""
+def _stage(
+    store: TableStore, rows: DataFrame, spec: FeedSpec, run_ts: dt.datetime, on_conflict: str = "fail"
+) -> tuple[int, int]:
+    """One staging run of a feed: returns (inserted, updated).
+
+    Two different kept rows for one order id fail the run (``on_conflict="fail"``)
+    or resolve to the latest row by landing time, file and line (``"latest"``).
+    """
     taken = store.read("taken_files").where(F.col("feed") == spec.entity).select("file_name")
     batch = rows.where(F.col("received_at") <= F.lit(run_ts)).join(taken, "file_name", "left_anti")
     staged = store.read(spec.staged_table)
@@ -136,7 +158,11 @@ def _stage(store: TableStore, rows: DataFrame, spec: FeedSpec, run_ts: dt.dateti
     keep = F.col("order_src_id").isNotNull() & F.col("order_dt").isNotNull() & (F.col("order_dt") <= F.lit(run_date))
     if mark is not None:
         keep = keep & (F.col("order_dt") >= F.lit(mark))
-    kept = batch.where(keep).select(*spec.feed_columns).distinct().withColumn("insert_dt", F.lit(run_ts).cast("timestamp_ntz"))
+    kept = batch.where(keep)
+    if on_conflict == "latest":
+        newest = [F.col("received_at").desc(), F.col("file_name").desc(), F.col("line_no").desc()]
+        kept = distinct_on_key(kept, ["order_src_id"], newest)
+    kept = kept.select(*spec.feed_columns).distinct().withColumn("insert_dt", F.lit(run_ts).cast("timestamp_ntz"))
     try:
         merged = upsert_columns(staged, kept, ["order_src_id"], UPDATED_ON_MATCH)
     except ValueError as err:
@@ -223,8 +249,14 @@ def run_once(
     global_rows: DataFrame,
     run_id: int,
     run_ts: dt.datetime,
+    on_conflict: str = "fail",
 ) -> DataFrame:
-    """Execute every step of one run against ``store``; returns the run's audit rows."""
+    """Execute every step of one run against ``store``; returns the run's audit rows.
+
+    ``on_conflict`` is the staging policy for two different rows of one order
+    id in a batch: ``"fail"`` (the run stops, its files stay pending) or
+    ``"latest"`` (the latest row wins).
+    """
     ts = F.lit(run_ts).cast("timestamp_ntz")
     run_date = run_ts.date()
     audit: list[tuple] = []
@@ -234,7 +266,7 @@ def run_once(
 
     for spec, rows, step in ((LOCAL, local_rows, "stage_local_sales"), (GLOBAL, global_rows, "stage_international_sales")):
         try:
-            log(step, *_stage(store, rows, spec, run_ts))
+            log(step, *_stage(store, rows, spec, run_ts, on_conflict))
         except StagingConflict:
             log(step, 0, 0, "FAILED")
             return _audit_frame(spark, store, audit)

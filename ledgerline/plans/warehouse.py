@@ -35,6 +35,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -194,6 +195,15 @@ class Warehouse:
     def _run_ts(self) -> DataFrame:
         return self.runs.select("rn", "run_ts")
 
+    @staticmethod
+    def _keep(df: DataFrame) -> DataFrame:
+        """Hold a small table derived from written intermediates in memory and on local disk.
+
+        Its lineage is short (it is computed from written tables), so a lost
+        executor recomputes it cheaply; no extra write job is spent on it.
+        """
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     def _keyed(self, rows: DataFrame, order_by: list[str], id_col: str, first_col: str = "first_rn") -> DataFrame:
         """Surrogate keys bucketed by the run (``run_id``) that first saw each row.
 
@@ -235,7 +245,7 @@ class Warehouse:
         )
         rows = firsts.unionByName(inferred)
         keyed = self._keyed(rows, ["supplier_name", "supplier_country"], "supplier_id")
-        return materialize(
+        return self._keep(
             keyed.join(self._run_ts(), F.col("first_rn") == F.col("rn")).select(
                 "supplier_id",
                 composite_key("supplier_name", "supplier_country").alias("supplier_src_id"),
@@ -254,7 +264,7 @@ class Warehouse:
     def ce_geo(self) -> DataFrame:
         places = self._first_seen(self._inserts(), ["country", "city"])
         keyed = self._keyed(places, ["country", "city"], "geo_id")
-        return materialize(
+        return self._keep(
             keyed.join(self._run_ts(), F.col("first_rn") == F.col("rn")).select(
                 "geo_id", "country", "city", F.col("run_ts").alias("insert_dt"), "first_rn"
             )
@@ -264,7 +274,7 @@ class Warehouse:
     def ce_buyer(self) -> DataFrame:
         buyers = self._first_seen(self._inserts().withColumn("buyer_src_id", key_text("buyer_src_id")), ["buyer_src_id"])
         keyed = self._keyed(buyers, ["buyer_src_id"], "buyer_id")
-        return materialize(
+        return self._keep(
             keyed.join(self._run_ts(), F.col("first_rn") == F.col("rn")).select(
                 "buyer_id",
                 "buyer_src_id",
@@ -282,7 +292,7 @@ class Warehouse:
         )
         keyed = self._keyed(branches, ["branch_src_id"], "branch_id")
         last = self.runs.where(F.col("rn") == self.last_core_run()).select(F.col("run_ts").alias("last_updated"))
-        return materialize(
+        return self._keep(
             keyed.join(self._run_ts(), F.col("first_rn") == F.col("rn"))
             .crossJoin(last)
             .select(
@@ -301,7 +311,7 @@ class Warehouse:
         dates = self._first_seen(self.sale_events, ["order_dt"])
         keyed = self._keyed(dates, ["order_dt"], "time_id")
         parts = date_parts("order_dt")
-        return materialize(
+        return self._keep(
             keyed.join(self._run_ts(), F.col("first_rn") == F.col("rn")).select(
                 "time_id",
                 F.col("order_dt").alias("order_date"),
@@ -344,7 +354,7 @@ class Warehouse:
         """Every product version with its surrogate key and supplier key."""
         v = self._keyed(self.product_versions_raw, ["product_src_id"], "product_id", first_col="rn")
         v = lookup_key(v, self.ce_supplier, [("supplier_name", "supplier_name"), ("supplier_country", "supplier_country")], "supplier_id")
-        return materialize(
+        return self._keep(
             v.join(self._run_ts(), "rn").select(
                 "product_id",
                 "product_src_id",
