@@ -36,15 +36,15 @@ def quarter_partitioned_write(facts: DataFrame, path: str, date_col: str = "orde
 
     With dynamic partition overwrite, a load that touches three quarters
     rewrites those three directories and leaves every other quarter alone.
-    Rows are sorted by date and key inside each file for range pruning.
+    Rows are spread by quarter and date, so one busy quarter is written by
+    many tasks, and sorted by date and key inside each file for range pruning.
     """
-    spark = facts.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
         facts.withColumn("order_quarter", quarter_start(date_col))
-        .repartition("order_quarter")
+        .repartition("order_quarter", date_col)
         .sortWithinPartitions(date_col, "order_id")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_quarter")
         .parquet(path)
     )

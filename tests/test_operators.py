@@ -157,3 +157,23 @@ def test_recent_keeps_exactly_one_day(spark):
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))
     assert sorted(r["order_id"] for r in Warehouse.recent(df).collect()) == [1, 2]
+
+
+def test_quarter_write_replaces_only_touched_quarters(spark, tmp_path):
+    from ledgerline.sources.tables import quarter_partitioned_write, read_or_empty
+
+    path = str(tmp_path / "facts")
+    schema = "order_id long, order_dt date, revenue decimal(10,2)"
+    first = [(1, D(2023, 3, 31), Decimal("1.00")), (2, D(2023, 4, 1), Decimal("2.00")), (3, D(2023, 10, 1), Decimal("3.00"))]
+    quarter_partitioned_write(spark.createDataFrame(first, schema), path)
+    quarter_partitioned_write(spark.createDataFrame([(2, D(2023, 4, 1), Decimal("9.00"))], schema), path)
+    got = sorted((r["order_id"], r["revenue"], r["order_quarter"]) for r in spark.read.parquet(path).collect())
+    assert got == [
+        (1, Decimal("1.00"), D(2023, 1, 1)),
+        (2, Decimal("9.00"), D(2023, 4, 1)),
+        (3, Decimal("3.00"), D(2023, 10, 1)),
+    ]
+    from pyspark.sql import types as T
+
+    empty = read_or_empty(spark, str(tmp_path / "absent"), T.StructType([T.StructField("x", T.IntegerType())]))
+    assert empty.count() == 0 and empty.columns == ["x"]
