@@ -426,18 +426,23 @@ class Warehouse:
     def core_fact(self) -> DataFrame:
         return self.ce_fact.drop("rn")
 
-    def with_unknown_members(self, dim: DataFrame, id_col: str, fact_col: str, defaults: dict[str, Column]) -> DataFrame:
-        """Add the unknown member -1 to a dimension only when some fact needed it."""
-        needed = self.ce_fact.where(F.col(fact_col) == UNKNOWN_MEMBER_ID).limit(1).count() > 0
-        if not needed:
-            return dim
-        row = self.spark.range(1).select(
-            *[
-                (defaults[c] if c in defaults else F.lit(UNKNOWN_MEMBER_ID) if c == id_col else F.lit(None)).cast(t).alias(c)
-                for c, t in [(f.name, f.dataType) for f in dim.schema.fields]
-            ]
-        )
-        return dim.unionByName(row)
+    def with_unknown_member(self, dim: DataFrame, id_col: str, fact_col: str) -> DataFrame:
+        """The dimension plus its unknown member -1, present only when some fact's lookup missed.
+
+        Lazy: the member row exists iff a fact carries -1 in ``fact_col``, so no
+        job runs just to decide.
+        """
+        needed = self.ce_fact.where(F.col(fact_col) == UNKNOWN_MEMBER_ID).select(F.lit(1).alias("_n")).limit(1)
+        cols = []
+        for f in dim.schema.fields:
+            if f.name == id_col:
+                value = F.lit(UNKNOWN_MEMBER_ID)
+            elif f.dataType.typeName() == "string":
+                value = F.lit(UNKNOWN)
+            else:
+                value = F.lit(None)
+            cols.append(value.cast(f.dataType).alias(f.name))
+        return dim.unionByName(needed.select(*cols))
 
     # -- mart -----------------------------------------------------------------
     def mart_fact(self) -> DataFrame:

@@ -67,6 +67,9 @@ class RunByRunLoad:
         self.cmark = {"L": None, "G": None}
         self.status = {"L": "PENDING", "G": "PENDING"}
         self.stopped = False
+        self.applied = {"L": 0, "G": 0}
+        self.clean_taken = {"L": 0, "G": 0}
+        self.quarters = {"core": set(), "mart": set()}
 
     # -- one staging run -----------------------------------------------------
     def stage(self, f: str, run_ts: dt.datetime, run_id: int = 0) -> bool:
@@ -117,6 +120,7 @@ class RunByRunLoad:
             self.recon[(run_id, f)] = {**rec, "inserted_rows": 0, "matched_rows": 0, "status": "FAILED"}
             return False
         self.recon[(run_id, f)] = {**rec, "inserted_rows": total - known, "matched_rows": known, "status": "SUCCESS"}
+        self.applied[f] = total
         self.counts[(run_id, "stage_" + f)] = (total - known, changed)
         c.execute(
             f"update staged_{f} s set revenue = k.revenue, product_cost = k.product_cost, profit = k.profit, "
@@ -165,7 +169,8 @@ class RunByRunLoad:
             f"where order_src_id not in (select order_src_id from clean_{f})",
             [run_ts],
         )
-        if c.execute("select count(*) from taken_rows").fetchone()[0] > 0:
+        self.clean_taken[f] = c.execute("select count(*) from taken_rows").fetchone()[0]
+        if self.clean_taken[f] > 0:
             self.cmark[f] = c.execute(f"select max(order_dt) from clean_{f}").fetchone()[0]
 
     def _sizes(self) -> dict[str, int]:
@@ -193,6 +198,20 @@ class RunByRunLoad:
         self.counts[(run_id, "dim_branch")] = (d["branch"], before["branch"])
         self.counts[(run_id, "dim_time")] = (d["dates"], 0)
         self.counts[(run_id, "full_load")] = (d["fact"], 0)
+        for name, sql in (
+            ("core", "select min(order_dt), max(order_dt) from (select order_dt from clean_L union all select order_dt from clean_G)"),
+            ("mart", "select min(order_dt), max(order_dt) from fact"),
+        ):
+            lo, hi = self.con.execute(sql).fetchone()
+            new = set()
+            if lo is not None:
+                y, q = lo.year, (lo.month - 1) // 3
+                while (y, q) <= (hi.year, (hi.month - 1) // 3):
+                    new.add((y, q))
+                    y, q = (y + 1, 0) if q == 3 else (y, q + 1)
+            added = new - self.quarters[name]
+            self.quarters[name] |= new
+            self.counts[(run_id, f"quarter_ranges_{name}")] = (len(added), 0)
 
     def _core(self, run_id: int, run_ts: dt.datetime) -> None:
         c = self.con
