@@ -48,14 +48,16 @@ def _before(limit: int | None) -> Column:
 class FeedReplay:
     """Staged and clean tables of one feed for every prefix of the schedule."""
 
-    def __init__(self, rows: DataFrame, runs: DataFrame, spec: FeedSpec, materialize):
+    def __init__(self, rows: DataFrame, runs: DataFrame, spec: FeedSpec, materialize, keep=None):
         self.spec = spec
         self.runs = runs
         self._materialize = materialize
+        self._keep = keep or materialize
+        self._events: dict[int | None, DataFrame] = {}
         self.cols = spec.feed_columns
-        # The file-to-run table has one row per delivered file; written out, its
-        # exact size lets the planner broadcast it instead of the feed.
-        self.file_runs = materialize(file_runs(rows, runs))
+        # The file-to-run table has one row per delivered file; held apart, its
+        # small size lets the planner broadcast it instead of the feed.
+        self.file_runs = self._keep(file_runs(rows, runs))
         taken = rows.join(self.file_runs, "file_name")
         self.batch = taken.join(runs.select("rn", "run_ts", "run_date"), "rn")
 
@@ -71,7 +73,7 @@ class FeedReplay:
         earlier = Window.orderBy("rn").rowsBetween(Window.unboundedPreceding, -1)
         # A run stopped before its state write leaves the stored mark unchanged.
         saved_top = F.when(F.col("state_saved"), F.col("_top"))
-        return self._materialize(
+        return self._keep(
             self.runs.select("rn", "state_saved")
             .join(top, "rn", "left")
             .select("rn", F.max(saved_top).over(earlier).alias("mark"))
@@ -130,8 +132,14 @@ class FeedReplay:
         columns the order was inserted with; ``prev`` the previous stored values
         of the columns a match overwrites; ``is_last`` marks the order's latest
         row.  An order has at most one row per run, so each window is bounded by
-        the number of runs.
+        the number of runs.  The result is written once per ``limit`` and shared
+        by the staged and clean tables, the row states and the audit counts.
         """
+        if limit not in self._events:
+            self._events[limit] = self._materialize(self._order_events(limit))
+        return self._events[limit]
+
+    def _order_events(self, limit: int | None) -> DataFrame:
         w = Window.partitionBy("order_src_id").orderBy("rn")
         first_cols = [c for c in self.cols]
         return self.kept.where(_before(limit)).select(

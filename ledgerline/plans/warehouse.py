@@ -113,9 +113,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, local_rows: DataFrame, global_rows: DataFrame, runs: DataFrame):
         self.spark = spark
-        self.runs = materialize(ordered_runs(runs))
-        self.local = FeedReplay(local_rows, self.runs, LOCAL, materialize)
-        self.glob = FeedReplay(global_rows, self.runs, GLOBAL, materialize)
+        self.runs = ordered_runs(runs).persist(StorageLevel.MEMORY_AND_DISK)
+        self.local = FeedReplay(local_rows, self.runs, LOCAL, materialize, self._hold)
+        self.glob = FeedReplay(global_rows, self.runs, GLOBAL, materialize, self._hold)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -195,14 +195,23 @@ class Warehouse:
     def _run_ts(self) -> DataFrame:
         return self.runs.select("rn", "run_ts")
 
+    @staticmethod
+    def _hold(df: DataFrame) -> DataFrame:
+        """Keep a table of one row per run or per file in memory, filled by its first reader."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     @staticmethod
     def _keep(df: DataFrame) -> DataFrame:
         """Hold a small table derived from written intermediates in memory and on local disk.
 
         Its lineage is short (it is computed from written tables), so a lost
-        executor recomputes it cheaply; no extra write job is spent on it.
+        executor recomputes it cheaply; no extra write job is spent on it.  It is
+        filled at once, so the planner sees its real size and broadcasts it into
+        fact lookups only when it is small.
         """
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
 
     def _keyed(self, rows: DataFrame, order_by: list[str], id_col: str, first_col: str = "first_rn") -> DataFrame:
         """Surrogate keys bucketed by the run (``run_id``) that first saw each row.
