@@ -423,3 +423,33 @@ def _audit_frame(spark: SparkSession, store: TableStore, audit: list[tuple]) ->
         log = rows
     store.write("execution_log", log)
     return rows
+
+
+def incremental_catch_up(spark: SparkSession, data_dir: str, tail: int = 3, store_root: str | None = None) -> DataFrame:
+    """Seed a store with every run but the last ``tail`` (set-wise), then apply those runs one by one.
+
+    Returns the audit rows of the runs applied incrementally.  The store lives
+    under ``store_root``, by default a new folder in the session's checkpoint
+    folder.
+    """
+    import uuid
+
+    from pyspark.sql import Window
+
+    from ledgerline.session import checkpoint_dir
+    from ledgerline.sources.feeds import read_feed, read_runs
+
+    local, glob, runs = read_feed(spark, data_dir, LOCAL), read_feed(spark, data_dir, GLOBAL), read_runs(spark, data_dir)
+    numbered = runs.withColumn("_k", F.row_number().over(Window.orderBy(F.col("run_ts").desc(), F.col("run_id").desc())))
+    head = numbered.where(F.col("_k") > tail).drop("_k")
+    last = [(r["run_id"], r["run_ts"]) for r in numbered.where(F.col("_k") <= tail).orderBy(F.col("_k").desc()).collect()]
+    root = store_root or f"{checkpoint_dir(spark).rstrip('/')}/store-{uuid.uuid4().hex}"
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    store = TableStore(spark, root)
+    backfill(store, Warehouse(spark, local, glob, head))
+    out = None
+    for run_id, run_ts in last:
+        rows = run_once(spark, store, local, glob, run_id, run_ts)
+        out = rows if out is None else out.unionByName(rows)
+    return out
