@@ -435,13 +435,20 @@ class Warehouse:
     def core_fact(self) -> DataFrame:
         return self.ce_fact.drop("rn")
 
+    @cached_property
+    def _misses(self) -> DataFrame:
+        """One row: for each fact key column, whether some fact's lookup missed."""
+        keys = ["product_id", "supplier_id", "buyer_id", "branch_id", "geo_id", "time_id"]
+        flags = self.ce_fact.agg(*[F.coalesce(F.max(F.col(c) == UNKNOWN_MEMBER_ID), F.lit(False)).alias(c) for c in keys])
+        return self._hold(flags)
+
     def with_unknown_member(self, dim: DataFrame, id_col: str, fact_col: str) -> DataFrame:
         """The dimension plus its unknown member -1, present only when some fact's lookup missed.
 
         Lazy: the member row exists iff a fact carries -1 in ``fact_col``, so no
         job runs just to decide.
         """
-        needed = self.ce_fact.where(F.col(fact_col) == UNKNOWN_MEMBER_ID).select(F.lit(1).alias("_n")).limit(1)
+        needed = self._misses.where(F.col(fact_col)).select(F.lit(1).alias("_n"))
         cols = []
         for f in dim.schema.fields:
             if f.name == id_col:

@@ -177,3 +177,15 @@ def test_quarter_write_replaces_only_touched_quarters(spark, tmp_path):
 
     empty = read_or_empty(spark, str(tmp_path / "absent"), T.StructType([T.StructField("x", T.IntegerType())]))
     assert empty.count() == 0 and empty.columns == ["x"]
+
+
+def test_orphan_keys_reports_missing_parents_only(spark):
+    from ledgerline.plans.checks import orphan_keys
+
+    facts = spark.createDataFrame([(1, 10), (2, 11), (None, 11), (-1, 12)], "a_id long, b_id long")
+    a = spark.createDataFrame([(1,), (2,)], "a_id long")
+    b = spark.createDataFrame([(10,), (11,), (-1,)], "b_id long")
+    tables = {"fact": facts, "dim_a": a, "dim_b": b}
+    pairs = [("fact", "a_id", "dim_a", "a_id"), ("fact", "b_id", "dim_b", "b_id")]
+    got = sorted(tuple(r) for r in orphan_keys(tables, pairs).collect())
+    assert got == [("fact", "a_id", -1, 1), ("fact", "b_id", 12, 1)]
