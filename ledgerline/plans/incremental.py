@@ -235,10 +235,10 @@ def _next_ids(existing: DataFrame, new: DataFrame, order_by: list[str], id_col:
 def _insert_new(store: TableStore, name: str, candidates: DataFrame, keys: list[str], id_col: str) -> int:
     dim = store.read(name)
     new = candidates.join(dim.select(*keys), keys, "left_anti")
-    keyed = _next_ids(dim, new, keys, id_col).select(*dim.columns)
-    merged = insert_if_absent(dim, keyed, keys)
-    n = merged.where(F.col(ACTION) == "insert").count()
-    store.write(name, merged.drop(ACTION))
+    keyed = _next_ids(dim, new, keys, id_col).select(*dim.columns).cache()
+    n = keyed.count()
+    store.write(name, insert_if_absent(dim, keyed, keys).drop(ACTION))
+    keyed.unpersist()
     return n
 
 
@@ -305,8 +305,10 @@ def run_once(
     closed = kept.where(F.col("is_active") == "N").join(
         products.where(F.col("is_active") == "Y").select("product_id"), "product_id"
     ).count()
+    new_versions = new_versions.cache()
     opened = new_versions.count()
     store.write("ce_product_scd2", kept.unionByName(new_versions))
+    new_versions.unpersist()
     log("dim_product_scd2", opened, closed)
 
     branches = store.read("ce_branch")
@@ -369,11 +371,13 @@ def run_once(
         if name != "dwh_dim_geo":
             src = src.withColumn("insert_dt", ts)
         merged = scd1_overwrite(mart, src, keys).cache()
-        old = mart.select(*keys, F.struct(*[c for c in mart.columns if c not in keys and c != "insert_dt"]).alias("_old"))
-        changed = merged.join(old, keys, "left").where(
-            (F.col(ACTION) == "update") & ~F.col("_old").eqNullSafe(F.struct(*[c for c in mart.columns if c not in keys and c != "insert_dt"]))
-        ).count()
-        inserted = merged.where(F.col(ACTION) == "insert").count()
+        attrs = [c for c in mart.columns if c not in keys and c != "insert_dt"]
+        old = mart.select(*keys, F.struct(*attrs).alias("_old"))
+        c = merged.join(old, keys, "left").agg(
+            F.count_if(F.col(ACTION) == "insert").alias("i"),
+            F.count_if((F.col(ACTION) == "update") & ~F.col("_old").eqNullSafe(F.struct(*attrs))).alias("u"),
+        ).first()
+        inserted, changed = int(c["i"]), int(c["u"])
         store.write(name, merged.drop(ACTION))
         merged.unpersist()
         log("mart_" + name.replace("dwh_", "").replace("dim_", "dim_"), inserted, changed)
@@ -382,9 +386,10 @@ def run_once(
         ("dwh_dim_product", "ce_product_scd2", ["product_id"], ["product_id", "product_name", "product_category", "supplier_id"]),
     ):
         mart = store.read(name)
-        merged = insert_if_absent(mart, store.read(core).select(*cols).withColumn("insert_dt", ts), keys)
-        inserted = merged.where(F.col(ACTION) == "insert").count()
-        store.write(name, merged.drop(ACTION))
+        fresh = store.read(core).select(*cols).join(mart.select(*keys), keys, "left_anti").withColumn("insert_dt", ts).cache()
+        inserted = fresh.count()
+        store.write(name, insert_if_absent(mart, fresh, keys).drop(ACTION))
+        fresh.unpersist()
         log("mart_" + name.replace("dwh_", ""), inserted, 0)
     log("quarter_ranges_mart", 0, 0)
 
@@ -399,8 +404,10 @@ def run_once(
         current, delta, ["order_id", "order_dt"],
         ["sales_price", "revenue", "product_cost", "profit", "shipping_type", "shipping_cost"], "insert_dt", ts,
     ).cache()
-    ins = merged.where(F.col(ACTION) == "insert").count()
-    upd = merged.where(F.col(ACTION) == "update").count()
+    c = merged.agg(
+        F.count_if(F.col(ACTION) == "insert").alias("i"), F.count_if(F.col(ACTION) == "update").alias("u")
+    ).first()
+    ins, upd = int(c["i"]), int(c["u"])
     if ins or upd:
         untouched = mart_f.join(touched_q, quarter_start(mart_f["order_dt"]) == touched_q["order_quarter"], "left_anti")
         store.write(

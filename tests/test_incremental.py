@@ -1,6 +1,5 @@
 """Backfilling a store with the replay and then loading run by run equals replaying the whole schedule."""
 
-import os
 
 import pytest
 from pyspark.sql import Window
