@@ -38,9 +38,9 @@ def watermark_from_state(state: DataFrame, table: str) -> dt.date:
     return value if value is not None else dt.date.fromisoformat(NEVER_LOADED)
 
 
-def watermark_from_target(target: DataFrame, col: str, sentinel: str = NEVER_LOADED) -> Column:
-    """The target's own mark, ``max(col)``, as a one-row DataFrame column expression."""
-    return F.coalesce(F.max(col), F.lit(sentinel).cast(target.schema[col].dataType))
+def watermark_from_target(target: DataFrame, col: str):
+    """The target's own mark, ``max(col)`` (an order date or a load time); None while it is empty."""
+    return target.agg(F.max(col).alias("m")).first()["m"]
 
 
 def watermark_filter(df: DataFrame, col: str, wm: Column | dt.date, inclusive: bool = True) -> DataFrame:

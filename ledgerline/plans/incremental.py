@@ -28,14 +28,33 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.calendar import date_parts, quarter_start
 from ledgerline.functions.keys import composite_key, fact_row_id, key_text
-from ledgerline.operators.keys import surrogate_keys
+from ledgerline.operators.keys import next_key_start, surrogate_keys
 from ledgerline.operators.lookup import distinct_on_key, lookup_key
 from ledgerline.operators.merge import ACTION, insert_if_absent, merge_changed, scd1_overwrite, upsert_columns
 from ledgerline.operators.scd import inferred_members, scd2_merge
-from ledgerline.operators.watermark import load_failure_record, watermark_advance
+from ledgerline.operators.watermark import (
+    load_failure_record,
+    seed_state,
+    watermark_advance,
+    watermark_filter,
+    watermark_from_state,
+    watermark_from_target,
+)
 from ledgerline.plans.first_load import conformed_sales, latest_sale_per_product
 from ledgerline.plans.warehouse import PRODUCT_TRACKED, STEPS, Warehouse
-from ledgerline.schemas import FACT_COLUMNS, GLOBAL, LOCAL, MEASURES, NOT_AVAILABLE, UNKNOWN, UNKNOWN_MEMBER_ID, UPDATED_ON_MATCH, FeedSpec
+from ledgerline.sources.tables import table_append
+from ledgerline.schemas import (
+    FACT_COLUMNS,
+    GLOBAL,
+    LOCAL,
+    MEASURES,
+    NEVER_LOADED,
+    NOT_AVAILABLE,
+    UNKNOWN,
+    UNKNOWN_MEMBER_ID,
+    UPDATED_ON_MATCH,
+    FeedSpec,
+)
 
 
 class StagingConflict(RuntimeError):
@@ -90,6 +109,13 @@ class TableStore:
         w.parquet(path)
         self._save_schema(path, df.schema)
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Append rows to the current version of an append-only table (the audit log)."""
+        versions = self._versions(name)
+        path = self.path(name, versions[-1] if versions else 1)
+        table_append(df, path)
+        self._save_schema(path, df.schema)
+
     def append_facts(self, name: str, df: DataFrame) -> None:
         """Append insert-only facts to the current version, partitioned by quarter of ``order_dt``."""
         versions = self._versions(name)
@@ -113,9 +139,11 @@ def backfill(store: TableStore, wh: Warehouse) -> None:
             store.write(name, wh.ce_product.drop("open_rn", "closed_in", "version_no"))
         else:
             store.write(name, df)
+    spark = store.spark
     state = wh.stage_state("LOCAL").unionByName(wh.stage_state("GLOBAL"))
-    store.write("incremental_load_log", state)
-    store.write("clean_load_log", wh.clean_state("LOCAL").unionByName(wh.clean_state("GLOBAL")))
+    store.write("incremental_load_log", seed_state(spark, state, [LOCAL.stage_state_name, GLOBAL.stage_state_name]))
+    clean_state = wh.clean_state("LOCAL").unionByName(wh.clean_state("GLOBAL"))
+    store.write("clean_load_log", seed_state(spark, clean_state, [LOCAL.clean_state_name, GLOBAL.clean_state_name]))
     taken = None
     for feed in (wh.local, wh.glob):
         limit = wh.local_stage_limit if feed is wh.local else wh.global_stage_limit
@@ -150,15 +178,14 @@ def _stage(
     batch = rows.where(F.col("received_at") <= F.lit(run_ts)).join(taken, "file_name", "left_anti")
     staged = store.read(spec.staged_table)
     state = store.read("incremental_load_log")
-    top = staged.agg(F.max("order_dt")).first()[0]
-    mark = top
-    if mark is None:
-        mark = batch.agg(F.min("order_dt")).first()[0]
+    # The staged table's newest date is the mark the last successful run stored;
+    # while the table is empty every dated row of the batch passes.
+    mark = watermark_from_target(staged, "order_dt")
     run_date = run_ts.date()
     keep = F.col("order_src_id").isNotNull() & F.col("order_dt").isNotNull() & (F.col("order_dt") <= F.lit(run_date))
-    if mark is not None:
-        keep = keep & (F.col("order_dt") >= F.lit(mark))
     kept = batch.where(keep)
+    if mark is not None:
+        kept = watermark_filter(kept, "order_dt", mark, inclusive=True)
     if on_conflict == "latest":
         newest = [F.col("received_at").desc(), F.col("file_name").desc(), F.col("line_no").desc()]
         kept = distinct_on_key(kept, ["order_src_id"], newest)
@@ -196,10 +223,10 @@ def _stage(
 
 def _clean(store: TableStore, spec: FeedSpec, run_ts: dt.datetime) -> tuple[int, int]:
     state = store.read("clean_load_log")
-    row = state.where(F.col("table_name") == spec.clean_state_name).first()
-    mark = row["last_order_date"] if row is not None else None
+    mark = watermark_from_state(state, spec.clean_state_name)
     staged = store.read(spec.staged_table)
-    take = staged if mark is None else staged.where(F.col("order_dt") >= F.lit(mark))
+    never = mark == dt.date.fromisoformat(NEVER_LOADED)
+    take = staged if never else watermark_filter(staged, "order_dt", mark, inclusive=True)
     clean = store.read(spec.clean_table)
     src = _fill_clean(take, spec).withColumns(
         {
@@ -228,8 +255,7 @@ def _clean(store: TableStore, spec: FeedSpec, run_ts: dt.datetime) -> tuple[int,
 
 
 def _next_ids(existing: DataFrame, new: DataFrame, order_by: list[str], id_col: str) -> DataFrame:
-    start = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
-    return surrogate_keys(new, order_by, id_col, start=max(int(start), 0))
+    return surrogate_keys(new, order_by, id_col, start=next_key_start(existing, id_col))
 
 
 def _insert_new(store: TableStore, name: str, candidates: DataFrame, keys: list[str], id_col: str) -> int:
@@ -394,7 +420,7 @@ def run_once(
     log("quarter_ranges_mart", 0, 0)
 
     mart_f = store.read_facts("dwh_fact_sales")
-    newest = mart_f.agg(F.max("insert_dt")).first()[0]
+    newest = watermark_from_target(mart_f, "insert_dt")
     core_f = store.read_facts("ce_fact_sales")
     delta = core_f if newest is None else core_f.where(F.col("insert_dt") >= F.lit(newest))
     delta = delta.select(F.col("transaction_id").alias("fact_id"), *FACT_COLUMNS)
@@ -424,11 +450,7 @@ def run_once(
 def _audit_frame(spark: SparkSession, store: TableStore, audit: list[tuple]) -> DataFrame:
     schema = "run_id bigint, step_no int, step_name string, rows_inserted bigint, rows_updated bigint, status string, logged_at timestamp_ntz"
     rows = spark.createDataFrame(audit, schema)
-    try:
-        log = store.read("execution_log").unionByName(rows)
-    except FileNotFoundError:
-        log = rows
-    store.write("execution_log", log)
+    store.append("execution_log", rows)
     return rows
 
 

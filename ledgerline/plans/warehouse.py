@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.calendar import date_parts, period_label, quarter_start
 from ledgerline.functions.keys import composite_key, fact_row_id, key_text
 from ledgerline.operators.keys import surrogate_keys
-from ledgerline.operators.lookup import lookup_key
+from ledgerline.operators.lookup import fallback_key, lookup_key
 from ledgerline.operators.scd import inferred_members, versions_from_candidates
 from ledgerline.plans.schedule import ordered_runs
 from ledgerline.plans.staging import FeedReplay
@@ -400,7 +400,7 @@ class Warehouse:
             self.ce_product.select("product_src_id", "version_no", "product_id"), ["product_src_id", "version_no"]
         )
         f = f.join(version_map, ["product_src_id", "rn"], "left").withColumn(
-            "product_id", F.coalesce("product_id", F.lit(UNKNOWN_MEMBER_ID).cast("bigint"))
+            "product_id", fallback_key("product_id", UNKNOWN_MEMBER_ID)
         )
         miss = UNKNOWN_MEMBER_ID
         f = lookup_key(f, self.ce_supplier, [("supplier_name", "supplier_name"), ("supplier_country", "supplier_country")], "supplier_id", fallback=miss)
@@ -495,7 +495,10 @@ class Warehouse:
         applied = counts.where(F.col("rn") == last_ok).select(F.col("applied").cast("int").alias("n"))
         mark = counts.agg(F.max("top_dt").alias("last_order_date"))
         status = "FAILED" if failed else ("SUCCESS" if last_ok >= 1 else "PENDING")
-        error = f"two different rows for one order_src_id in the batch of run {fail}" if failed else None
+        error = None
+        if failed:
+            clashing = feed.conflicts().where(F.col("rn") == fail).count()
+            error = f"{clashing} order ids with two different rows in the batch of run {fail}"
         return (
             mark.join(applied, how="left")
             .select(
@@ -632,10 +635,3 @@ class Warehouse:
             "rn", (F.col("_n") - F.coalesce(F.lag("_n").over(w), F.lit(0))).alias("i"), F.lit(0).alias("u")
         )
 
-
-def first_load_quarters(clean_tables: list[DataFrame], prefix: str, pattern: str) -> DataFrame:
-    dates = clean_tables[0].select("order_dt")
-    for t in clean_tables[1:]:
-        dates = dates.unionByName(t.select("order_dt"))
-    return quarter_ranges(dates, "order_dt", prefix, pattern)
-
