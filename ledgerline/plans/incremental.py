@@ -290,6 +290,10 @@ def run_once(
     def log(step: str, ins: int, upd: int, status: str = "SUCCESS") -> None:
         audit.append((run_id, STEPS.index(step) + 1, step, ins, upd, status, run_ts))
 
+    def started(step: str) -> None:
+        # Fact loads record that they began, so a run stopped inside one shows it.
+        store.append("execution_log", _audit_rows(spark, [(run_id, STEPS.index(step) + 1, step, None, None, "STARTED", run_ts)]))
+
     for spec, rows, step in ((LOCAL, local_rows, "stage_local_sales"), (GLOBAL, global_rows, "stage_international_sales")):
         try:
             log(step, *_stage(store, rows, spec, run_ts, on_conflict))
@@ -360,6 +364,7 @@ def run_once(
     log("quarter_ranges_core", 0, 0)
 
     # Core fact: clean rows whose (order id, date) is not yet a fact, LOCAL first.
+    started("full_load")
     facts = store.read_facts("ce_fact_sales")
     fresh = sales.withColumnRenamed("order_src_id", "order_id").join(
         facts.select("order_id", "order_dt"), ["order_id", "order_dt"], "left_anti"
@@ -419,6 +424,7 @@ def run_once(
         log("mart_" + name.replace("dwh_", ""), inserted, 0)
     log("quarter_ranges_mart", 0, 0)
 
+    started("fact_sales_mart")
     mart_f = store.read_facts("dwh_fact_sales")
     newest = watermark_from_target(mart_f, "insert_dt")
     core_f = store.read_facts("ce_fact_sales")
@@ -447,13 +453,33 @@ def run_once(
     return _audit_frame(spark, store, audit)
 
 
+AUDIT_SCHEMA = (
+    "run_id bigint, step_no int, step_name string, rows_inserted bigint, rows_updated bigint, status string, "
+    "logged_at timestamp_ntz"
+)
+
+
+def _audit_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+
+
 def _audit_frame(spark: SparkSession, store: TableStore, audit: list[tuple]) -> DataFrame:
-    schema = "run_id bigint, step_no int, step_name string, rows_inserted bigint, rows_updated bigint, status string, logged_at timestamp_ntz"
-    rows = spark.createDataFrame(audit, schema)
+    rows = _audit_rows(spark, audit)
     store.append("execution_log", rows)
     return rows
 
 
+def audit_log(store: TableStore) -> DataFrame:
+    """The audit log as operators read it: per run and step, the completion event if there is one.
+
+    The log is append-only; a step that logged STARTED and then finished shows
+    its final row, one stopped in between still shows STARTED.
+    """
+    events = store.read("execution_log")
+    final_first = F.when(F.col("status") == "STARTED", 1).otherwise(0)
+    return distinct_on_key(events, ["run_id", "step_no"], [final_first])
+
+
 def incremental_catch_up(spark: SparkSession, data_dir: str, tail: int = 3, store_root: str | None = None) -> DataFrame:
     """Seed a store with every run but the last ``tail`` (set-wise), then apply those runs one by one.
 

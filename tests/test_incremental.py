@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.plans.incremental import TableStore, backfill, run_once
+from ledgerline.plans.incremental import TableStore, audit_log, backfill, run_once
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import GLOBAL, LOCAL
 from ledgerline.sources.feeds import read_feed, read_runs
@@ -76,3 +76,14 @@ def test_audit_counts(loaded):
     for a in audits[1:]:
         mine = mine.unionByName(a)
     assert _rows(mine.where(F.col("step_name").isin(steps)), cols) == _rows(log, cols)
+
+
+def test_fact_steps_log_start_then_finish(loaded):
+    store, _, _, run_ids = loaded
+    events = store.read("execution_log").where(F.col("step_name").isin("full_load", "fact_sales_mart"))
+    started = events.where(F.col("status") == "STARTED")
+    assert started.count() == 2 * len(run_ids)
+    assert started.where(F.col("rows_inserted").isNotNull()).count() == 0
+    final = audit_log(store)
+    assert final.where(F.col("status") == "STARTED").count() == 0
+    assert final.count() == final.select("run_id", "step_no").distinct().count() == 21 * len(run_ids)
