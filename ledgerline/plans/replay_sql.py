@@ -128,3 +128,47 @@ SELECT CAST(year(order_dt) AS INTEGER) AS year, CAST(quarter(order_dt) AS INTEGE
 FROM versioned GROUP BY 1, 2, 3, 4
 """
 )
+
+_CLEAN = """
+, clean AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY source_entity, order_src_id ORDER BY rn DESC) AS last_no FROM filled) t
+    WHERE last_no = 1
+)
+"""
+
+# Facts and revenue in every quarter from the earliest to the latest clean order date.
+QUARTER_PARTITION_SIZES_SQL = (
+    _FEED_PREFIX
+    + _STATES
+    + _CLEAN
+    + """
+, bounds AS (SELECT min(order_dt) AS lo, max(order_dt) AS hi FROM clean)
+, quarters AS (
+    SELECT CAST(q AS DATE) AS start_dt, CAST(q + INTERVAL 3 MONTH AS DATE) AS end_dt
+    FROM bounds, generate_series(date_trunc('quarter', bounds.lo), date_trunc('quarter', bounds.hi), INTERVAL 3 MONTH) AS t(q)
+    WHERE bounds.lo IS NOT NULL
+)
+SELECT 'ce_fact_sales_' || strftime(q.start_dt, '%Y%m') AS label, q.start_dt, count(f.order_src_id) AS rows,
+       CAST(coalesce(sum(f.revenue), 0) AS DECIMAL(20,2)) AS revenue
+FROM quarters q LEFT JOIN facts f ON f.order_dt >= q.start_dt AND f.order_dt < q.end_dt
+GROUP BY q.start_dt
+"""
+)
+
+# Local and international clean sales sharing an order id and date: the fact's source and the other's measures.
+SOURCE_CLASH_SQL = (
+    _FEED_PREFIX
+    + _STATES
+    + _CLEAN
+    + """
+SELECT CAST(l.order_src_id AS BIGINT) AS order_id, l.order_dt, f.source_entity AS kept_entity,
+       CASE WHEN f.source_entity = 'GLOBAL' THEN 'LOCAL' ELSE 'GLOBAL' END AS lost_entity,
+       CASE WHEN f.source_entity = 'GLOBAL' THEN l.revenue ELSE g.revenue END AS lost_revenue,
+       CASE WHEN f.source_entity = 'GLOBAL' THEN l.profit ELSE g.profit END AS lost_profit
+FROM clean l
+JOIN clean g ON l.source_entity = 'LOCAL' AND g.source_entity = 'GLOBAL'
+            AND l.order_src_id = g.order_src_id AND l.order_dt = g.order_dt
+LEFT JOIN facts f ON f.order_src_id = l.order_src_id AND f.order_dt = l.order_dt
+"""
+)
