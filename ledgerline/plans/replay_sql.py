@@ -58,14 +58,17 @@ _STATES = """
            first_value(k.supplier_name) OVER w AS supplier_name,
            first_value(k.supplier_country) OVER w AS supplier_country,
            first_value(k.revenue) OVER w AS revenue,
-           first_value(k.profit) OVER w AS profit
+           first_value(k.profit) OVER w AS profit,
+           first_value(k.supplier_rating) OVER w AS supplier_rating,
+           first_value(k.rn) OVER w AS first_rn
     FROM l_kept k, stop WHERE k.rn < stop.r
     WINDOW w AS (PARTITION BY k.order_src_id ORDER BY k.rn ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
     UNION ALL
     SELECT k.rn, k.order_src_id, k.order_dt, 'GLOBAL',
            first_value(k.product_src_id) OVER w, first_value(k.product_category) OVER w,
            first_value(k.supplier_name) OVER w, first_value(k.supplier_country) OVER w,
-           first_value(k.revenue) OVER w, first_value(k.profit) OVER w
+           first_value(k.revenue) OVER w, first_value(k.profit) OVER w,
+           first_value(k.supplier_rating) OVER w, first_value(k.rn) OVER w
     FROM g_kept k, stop WHERE k.rn < stop.r
     WINDOW w AS (PARTITION BY k.order_src_id ORDER BY k.rn ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 ), filled AS (
@@ -74,7 +77,7 @@ _STATES = """
            coalesce(product_category, 'N/A') AS product_category,
            coalesce(supplier_name, 'N/A') AS supplier_name,
            coalesce(supplier_country, 'N/A') AS supplier_country,
-           coalesce(revenue, 0.00) AS revenue, coalesce(profit, 0.00) AS profit
+           coalesce(revenue, 0.00) AS revenue, coalesce(profit, 0.00) AS profit, supplier_rating, first_rn
     FROM states
 ), per_run AS (
     SELECT product_src_id, rn,
@@ -172,3 +175,29 @@ JOIN clean g ON l.source_entity = 'LOCAL' AND g.source_entity = 'GLOBAL'
 LEFT JOIN facts f ON f.order_src_id = l.order_src_id AND f.order_dt = l.order_dt
 """
 )
+
+# Per mart supplier: facts, revenue, profit, margin and the rating fixed in the run that first saw it.
+SUPPLIER_SCORECARD_SQL = (
+    _FEED_PREFIX
+    + _STATES
+    + """
+, inserted AS (SELECT * FROM filled WHERE rn = first_rn)
+, suppliers AS (
+    SELECT supplier_name, supplier_country, min(rn) AS first_seen FROM inserted GROUP BY 1, 2
+), ratings AS (
+    SELECT s.supplier_name, s.supplier_country,
+           max(CASE WHEN i.supplier_rating BETWEEN 1.0 AND 5.0 THEN i.supplier_rating END) AS supplier_rating
+    FROM suppliers s JOIN inserted i
+      ON i.supplier_name = s.supplier_name AND i.supplier_country = s.supplier_country AND i.rn = s.first_seen
+    GROUP BY 1, 2
+), per_supplier AS (
+    SELECT supplier_name, supplier_country, count(*) AS orders, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue,
+           CAST(sum(profit) AS DECIMAL(20,2)) AS profit
+    FROM facts GROUP BY 1, 2
+)
+SELECT r.supplier_name, r.supplier_country, r.supplier_rating, coalesce(p.orders, 0) AS orders,
+       coalesce(p.revenue, CAST(0 AS DECIMAL(20,2))) AS revenue, coalesce(p.profit, CAST(0 AS DECIMAL(20,2))) AS profit,
+       CASE WHEN coalesce(p.revenue, 0) <> 0 THEN CAST(p.profit AS DOUBLE) / CAST(p.revenue AS DOUBLE) END AS margin
+FROM ratings r LEFT JOIN per_supplier p USING (supplier_name, supplier_country)
+"""
+)
