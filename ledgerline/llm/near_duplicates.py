@@ -5,9 +5,11 @@ the largest value, so half as many permutations give a signature of the same
 length.  Texts whose signatures agree in a band are candidates.
 
 Texts with equal shingle sets count once.  In a bucket of candidates every text
-is compared with the first one; only where that leaves several groups are the
-remaining texts compared with the others, so a bucket of copies costs one
-comparison each.  Every link is confirmed on the full shingle sets.
+is compared with one leader, the text that shares buckets with the most others,
+which is what copies have in common.  Where that leaves several groups in a
+bucket, another leader takes a turn, until a turn finds no new link.  A bucket
+thus costs one comparison for each text and turn, never one for each pair.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -75,7 +77,8 @@ def shingle_set(text: str | None) -> np.ndarray:
         return mix((found * _PLACES[: len(found)]).sum(keepdims=True) + np.uint64(len(found))) if len(found) else found
     windows = len(found) - SHINGLE_WORDS + 1
     combined = sum(found[place : place + windows] * _PLACES[place] for place in range(SHINGLE_WORDS))
-    return np.unique(mix(combined))
+    combined = np.sort(mix(combined))
+    return combined[np.concatenate(([True], combined[1:] != combined[:-1]))]
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -142,6 +145,41 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return map_texts(both.select("a", "b", "text", "text_b"), make, f"a {id_type}, b {id_type}", "text")
 
 
+def _bucket_members(distinct: DataFrame) -> DataFrame:
+    """Texts that share a bucket: ``key``, ``id``, ``n`` and ``shares``, with how many texts they share buckets.
+
+    The text that many others were copied from shares the most.
+    """
+    members = materialize(distinct.select(F.col("first").alias("id"), "n", F.explode("bands").alias("key")))
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(members.join(sizes, "key"))
+    return materialize(shared.join(shared.groupBy("id").agg(F.sum("size").alias("shares")), "id").drop("size"))
+
+
+def _pairs(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """One leader of every bucket (``a``) with each other text (``b``) of the bucket that is not in its group.
+
+    The first leader is the text that shares most.  Once there are groups, the
+    leader is a text that this one did not draw into its own group.
+    """
+    leader = F.max(F.struct("shares", "id", "n", "own")).alias("leader")
+    if groups is None:
+        members = members.withColumn("own", F.col("id"))
+        leaders = members.groupBy("key").agg(leader)
+    else:
+        own = groups.select("id", F.col("component").alias("own"))
+        members = materialize(members.join(own, "id", "left").withColumn("own", F.coalesce("own", "id")))
+        first = members.groupBy("key").agg(leader).select("key", F.col("leader.own").alias("first_own"))
+        leaders = members.join(first, "key").where("own <> first_own").groupBy("key").agg(leader)
+    return (
+        members.join(leaders, "key")
+        .where("own <> leader.own")
+        .where(f"100 * least(n, leader.n) >= {SIMILARITY} * greatest(n, leader.n)")
+        .select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, ``n_shingles`` and ``component`` (smallest id of the group) of every row.
 
@@ -156,37 +194,12 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column:
     distinct = materialize(
         compared.groupBy("same").agg(F.min("id").alias("first"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     )
-    members = materialize(distinct.select(F.col("first").alias("id"), "n", F.explode("bands").alias("key")))
-    buckets = members.groupBy("key").agg(F.min(F.struct("id", "n")).alias("leader"), F.count("*").alias("size")).where("size > 1")
-    fits = f"100 * least(n, other_n) >= {SIMILARITY} * greatest(n, other_n)"
-    shared = materialize(members.join(buckets.select("key", "leader"), "key"))
-    first_pairs = (
-        shared.select(F.col("leader.id").alias("a"), F.col("leader.n").alias("other_n"), F.col("id").alias("b"), "n")
-        .where(f"a <> b AND {fits}")
-        .select("a", "b")
-        .distinct()
-    )
-    links = materialize(confirmed(first_pairs, docs))
-    groups = components(links)
-
-    # Texts that a bucket's first one did not draw into its group meet the bucket's other groups.
-    of_member = groups.select("id", F.col("component").alias("own"))
-    of_leader = groups.select(F.col("id").alias("leader_id"), F.col("component").alias("led"))
-    placed = (
-        shared.withColumn("leader_id", F.col("leader.id"))
-        .join(of_member, "id", "left")
-        .join(of_leader, "leader_id", "left")
-        .select("key", "id", "n", F.coalesce("own", "id").alias("own"), F.coalesce("led", "leader_id").alias("led"), "leader_id")
-    )
-    placed = materialize(placed)
-    apart = placed.where("own <> led").select("key", F.col("id").alias("b"), F.col("n").alias("other_n"), F.col("own").alias("other_own"))
-    more_pairs = (
-        placed.join(apart, "key")
-        .where(f"own <> other_own AND id <> leader_id AND {fits}")
-        .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-        .distinct()
-    )
-    groups = components(links.union(confirmed(more_pairs, docs)))
+    links, groups = None, None
+    members = _bucket_members(distinct)
+    while (found := materialize(confirmed(_pairs(members, groups), docs))).count():
+        links = found if links is None else links.union(found)
+        groups = components(links)
+    groups = components(found) if groups is None else groups
     named = distinct.select("same", "first").join(groups, F.col("first") == F.col("id"), "left").select(
         "same", F.coalesce("component", "first").alias("component")
     )
