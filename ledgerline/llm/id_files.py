@@ -8,6 +8,7 @@ system, and a reader finds a document without decoding its neighbours.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -36,6 +37,8 @@ class WordIds(dict):
 
     def __init__(self, spec: str) -> None:
         super().__init__()
+        # A task has one core; threads of the library would take those of other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -45,14 +48,21 @@ class WordIds(dict):
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
 
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of new words; a comma or full stop after a letter is a piece of its own, so the word before it serves again."""
+        ended = {word for word in words if word[-1:] in (",", ".") and word[:-1].isascii() and word[:-1].isalpha()}
+        plain = list((words - ended | {word[:-1] for word in ended} | {",", "."}).difference(self))
+        self.update(zip(plain, self._packed(plain), strict=True))
+        self.update((word, self[word[:-1]] + self[word[-1]]) for word in ended)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._packed(texts)
         if len(self) > REMEMBERED:
             self.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if new := list(set(chain.from_iterable(split)).difference(self)):
-            self.update(zip(new, self._packed(new), strict=True))
+        if new := set(chain.from_iterable(split)).difference(self):
+            self._learn(new)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 

@@ -31,21 +31,27 @@ WINDOW = 20
 #: Bits a character of a window must carry, by what the string is made of (20 different characters carry 4.3).
 #: Words reach 3.6, so strings of letters alone need more than strings in which digits take part.
 ENTROPY = ((re.compile(r"[0-9]+"), 9.0), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0), (re.compile(r"[^0-9]+"), 4.1), (re.compile(r".+"), 3.7))
-#: Random-looking strings that are no secrets: UUIDs, paths and addresses of several words, dates and times, placeholders.
+#: Random-looking strings that are no secrets: UUIDs, dates and times, placeholders.
 ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|/*[A-Za-z_-]*[a-z]{3,}([/_=-]+[A-Za-z]*[0-9]{0,4}){2,}"
-    r"|[0-9]{4}-[0-9]{2}-[0-9]{2}.*"
-    r"|.*(EXAMPLE|example|xxxx|XXXX).*"
+    r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z|\A[0-9]{4}-[0-9]{2}-[0-9]{2}|EXAMPLE|example|xxxx|XXXX"
 )
+#: Paths and names of several parts are none either if each part is a word, with a short number at most.
+JOINT = re.compile(r"[/_=-]+")
+PART = re.compile(r"[A-Za-z]*[0-9]{0,4}")
 SPAN = ArrayType(StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType()))
 #: c * log2(c) for every count a window can hold.
 _WEIGHT = [0.0] + [count * log2(count) for count in range(1, WINDOW + 1)]
 
 
+def is_allowed(string: str) -> bool:
+    """Whether the allow-list clears the string."""
+    parts = JOINT.split(string)
+    return bool(ALLOWED.search(string)) or len(parts) > 2 and all(map(PART.fullmatch, parts))
+
+
 def is_random(string: str) -> bool:
     """Whether any window of the string carries the entropy that its kind of characters asks for."""
-    if ALLOWED.fullmatch(string):
+    if is_allowed(string):
         return False
     needed = next(bits for made_of, bits in ENTROPY if made_of.fullmatch(string))
     # Entropy is log2(WINDOW) - sum(c * log2(c)) / WINDOW, so the sum must stay below a limit.
