@@ -8,7 +8,9 @@ system, and a reader finds a document without decoding its neighbours.
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -21,11 +23,13 @@ from tokenizers import Tokenizer
 from ledgerline.llm import simple8b
 from ledgerline.llm.batches import id_and_text, map_texts
 from ledgerline.llm.byte_pairs import shared_spec
+from ledgerline.session import materialize
 
 #: Distinct words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 #: A row of a file closes once it holds so many ids.
 ROW_IDS = 100_000
+WORDS_PER_LINE = 500
 
 
 class WordIds(dict):
@@ -43,6 +47,10 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = not self._packed([" \n "])[0]
+        # Tokens that end a word, where the vocabulary marks them.
+        suffix = json.loads(spec)["model"].get("end_of_word_suffix")
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends[[number for token, number in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
 
     def _packed(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -52,9 +60,22 @@ class WordIds(dict):
         """Add the ids of new words; a comma or full stop after a letter is a piece of its own, so the word before it serves again."""
         ended = {word for word in words if word[-1:] in (",", ".") and word[:-1].isascii() and word[:-1].isalpha()}
         plain = list((words - ended | {word[:-1] for word in ended} | {",", "."}).difference(self))
+        if self.ends.any():
+            letters = [word for word in plain if word.isalpha() and max(word) < "\u0100"]
+            self.update(self._lines(letters))
+            plain = [word for word in plain if word not in self]
         self.update(zip(plain, self._packed(plain), strict=True))
         self.update((word, self[word[:-1]] + self[word[-1]]) for word in ended)
 
+    def _lines(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of words of Latin letters, encoded many to a line, which the library does faster than one by one."""
+        for start in range(0, len(words), WORDS_PER_LINE):
+            line = words[start : start + WORDS_PER_LINE]
+            ids = np.frombuffer(self._packed([" ".join(line)])[0], dtype="<u4")
+            cuts = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]
+            packed = ids.tobytes()
+            yield from zip(line, (packed[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._packed(texts)
@@ -153,4 +174,5 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
     before = totals.select(
         "part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before")
     )
-    return documents.join(before, "part").select("id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
+    # Written, so that its size is known and the ids are not shuffled to meet it.
+    return documents.join(materialize(before), "part").select("id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 #: Where the blocks of another script begin; letters below the first are Latin.
 SCRIPT_STARTS = (0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x10A0, 0x1100, 0x1E00, 0x1F00, 0x3040, 0x30A0, 0x3400, 0xAC00, 0xD7B0)
 #: A language is a candidate for a script that at least this share of its letters is written in.
@@ -129,7 +131,8 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
     """
     labelled = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     share = labelled.groupBy("lang").agg((F.lit(texts_each) / F.count("*")).alias("share"))
-    chosen = labelled.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # Written, so that its size is known and the texts are not shuffled to meet it.
+    chosen = labelled.join(materialize(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = {}
