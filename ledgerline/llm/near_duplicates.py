@@ -7,9 +7,11 @@ length.  Texts whose signatures agree in a band are candidates.
 Texts with equal shingle sets count once.  In a bucket of candidates every text
 is compared with one leader, the text that shares buckets with the most others,
 which is what copies have in common.  Where that leaves several groups in a
-bucket, another leader takes a turn, until a turn finds no new link.  A bucket
-thus costs one comparison for each text and turn, never one for each pair.
-Every link is confirmed on the full shingle sets.
+bucket, another leader takes a turn, until a turn finds no new link.  This joins
+large groups at one comparison for each text and turn.  Buckets that still hold
+several groups are then searched whole, in blocks: signatures are compared
+across groups, and pairs that agree often enough are candidates too.  Every link
+is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,6 +34,10 @@ SIMILARITY = 85
 #: 24 bands of 6 values (3 permutations): a pair at the threshold is missed once in 80,000 times.
 BANDS = 24
 BAND_PERMUTATIONS = 3
+#: A pair at the threshold agrees in 122 of its 144 values on average; fewer than this is four deviations off.
+CLOSE = 105
+#: Texts of a bucket that are compared in one block.
+BLOCK = 2048
 #: Distinct words whose hashes a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 #: Ids that may be sent to every executor (8 bytes each); more are joined by a shuffle.
@@ -81,37 +88,42 @@ def shingle_set(text: str | None) -> np.ndarray:
     return combined[np.concatenate(([True], combined[1:] != combined[:-1]))]
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """Band keys of non-empty shingle sets, a row each."""
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys of non-empty shingle sets, and one byte of each of their signature values; a row each."""
     joined = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     keys = np.zeros((len(sets), BANDS), dtype=np.uint64)
+    values = np.empty((len(sets), 2 * len(_FACTORS)), dtype=np.uint8)
     for number, factor in enumerate(_FACTORS):
         band, place = divmod(number, BAND_PERMUTATIONS)
         permuted = joined * factor
-        keys[:, band] += mix(np.minimum.reduceat(permuted, starts)) * _IN_BAND[band, 2 * place]
-        keys[:, band] += mix(np.maximum.reduceat(permuted, starts)) * _IN_BAND[band, 2 * place + 1]
-    return mix(keys)
+        for end, extreme in enumerate((np.minimum, np.maximum)):
+            value = mix(extreme.reduceat(permuted, starts))
+            values[:, 2 * number + end] = value.astype(np.uint8)
+            keys[:, band] += value * _IN_BAND[band, 2 * place + end]
+    return mix(keys), values
 
 
 def sketch(docs: DataFrame, id_type: str) -> DataFrame:
-    """``id``, ``n_shingles``, ``same`` (equal for equal shingle sets) and ``bands`` of every row."""
+    """``id``, ``n_shingles``, ``same`` (equal for equal shingle sets), ``bands`` and ``signature`` of every row."""
 
     def make():
         def apply(rows: dict[str, list]) -> dict[str, list]:
             sets = [shingle_set(text) for text in rows["text"]]
             filled = [own for own in sets if len(own)]
-            keys = iter(signatures(filled).view(np.int64).tolist() if filled else [])
+            keys, values = signatures(filled) if filled else (np.empty(0, np.uint64), [])
+            keys, values = iter(keys.view(np.int64).tolist()), iter(values)
             return {
                 "id": rows["id"],
                 "n_shingles": list(map(len, sets)),
                 "same": [f"{xxh64_intdigest(own.tobytes()):016x}{xxh64_intdigest(own.tobytes(), 1):016x}" for own in sets],
                 "bands": [next(keys) if len(own) else [] for own in sets],
+                "signature": [next(values).tobytes() if len(own) else b"" for own in sets],
             }
 
         return apply
 
-    return map_texts(docs, make, f"id {id_type}, n_shingles long, same string, bands array<long>", "text")
+    return map_texts(docs, make, f"id {id_type}, n_shingles long, same string, bands array<long>, signature binary", "text")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -180,6 +192,43 @@ def _pairs(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     )
 
 
+def _across_groups(members: DataFrame, groups: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that share a bucket and whose signatures are close.
+
+    A large bucket is cut into blocks, and every two blocks meet in one task, so
+    no task holds more than two of them.
+    """
+    own = groups.select("id", F.col("component").alias("own"))
+    members = members.select("key", "id").join(own, "id", "left").withColumn("own", F.coalesce("own", "id"))
+    mixed = members.groupBy("key").agg(F.count("*").alias("size"), F.min("own").alias("low"), F.max("own").alias("high"))
+    mixed = mixed.where("low <> high").select("key", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    signed = members.join(materialize(mixed), "key").join(distinct.select(F.col("first").alias("id"), "signature"), "id")
+    dealt = signed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    )
+    dealt = dealt.select("key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "own", "signature")
+
+    def close(rows: pa.Table) -> pa.Table:
+        ids, own = (rows.column(name).combine_chunks() for name in ("id", "own"))
+        own = own.dictionary_encode().indices.to_numpy()
+        block = rows.column("block").to_numpy()
+        within = rows.column("one")[0] == rows.column("two")[0]
+        values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+        left, right = [], []
+        # Texts of the largest group meet all others when those take their turn.
+        for row in np.flatnonzero(own != np.bincount(own).argmax()):
+            others = np.flatnonzero((own != own[row]) & (within | (block != block[row])))
+            others = others[np.count_nonzero(values[others] == values[row], axis=1) >= CLOSE]
+            left.append(np.full(len(others), row))
+            right.append(others)
+        left, right = (np.concatenate([np.empty(0, np.int64), *found]) for found in (left, right))
+        return pa.table({"a": ids.take(pa.array(left)), "b": ids.take(pa.array(right))})
+
+    id_type = distinct.schema["first"].dataType.simpleString()
+    pairs = dealt.groupBy("key", "one", "two").applyInArrow(close, f"a {id_type}, b {id_type}")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, ``n_shingles`` and ``component`` (smallest id of the group) of every row.
 
@@ -192,7 +241,9 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column:
     sketches = materialize(sketch(docs, id_type))
     compared = sketches.where("id IS NOT NULL AND n_shingles > 0")
     distinct = materialize(
-        compared.groupBy("same").agg(F.min("id").alias("first"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+        compared.groupBy("same").agg(
+            F.min("id").alias("first"), *(F.first(name).alias(name) for name in ("n_shingles", "bands", "signature"))
+        ).withColumnRenamed("n_shingles", "n")
     )
     links, groups = None, None
     members = _bucket_members(distinct)
@@ -200,6 +251,9 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column:
         links = found if links is None else links.union(found)
         groups = components(links)
     groups = components(found) if groups is None else groups
+    rest = materialize(confirmed(_across_groups(members, groups, distinct), docs))
+    if rest.count():
+        groups = components(rest if links is None else links.union(rest))
     named = distinct.select("same", "first").join(groups, F.col("first") == F.col("id"), "left").select(
         "same", F.coalesce("component", "first").alias("component")
     )

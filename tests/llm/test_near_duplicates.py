@@ -53,6 +53,25 @@ def test_groups_equal_all_pairs(spark):
     assert near_duplicate_groups(docs.limit(0)).collect() == []
 
 
+def test_pairs_hidden_in_a_template_are_found(spark):
+    chooser = random.Random(9)
+
+    def edited(words, edits, name):
+        words = list(words)
+        for at in chooser.sample(range(400), edits):
+            words[at] = f"{name}x{at}"
+        return words
+
+    template = [f"t{n}" for n in range(400)]
+    texts = [edited(template, 5, f"form{n}") for n in range(300)]
+    texts += [edited(texts[n], 1, f"copy{n}") for n in range(0, 300, 30)]
+    texts = {number: " ".join(words) for number, words in enumerate(texts)}
+    sets = {number: shingles(text) for number, text in texts.items()}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    found = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {row.id: row.component for row in found.collect()} == grouped(links, sets)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 130)] + [(129, 99), (7, 7), (200, 201), (201, 200)]
     found = {row.id: row.component for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
