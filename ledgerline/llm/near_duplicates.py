@@ -196,17 +196,19 @@ def _across_groups(members: DataFrame, groups: DataFrame, distinct: DataFrame) -
     """Pairs ``a``, ``b`` of different groups that share a bucket and whose signatures are close.
 
     A large bucket is cut into blocks, and every two blocks meet in one task, so
-    no task holds more than two of them.
+    no group of rows holds more than two of them.  A pair is given by the first
+    bucket it shares.
     """
     own = groups.select("id", F.col("component").alias("own"))
     members = members.select("key", "id").join(own, "id", "left").withColumn("own", F.coalesce("own", "id"))
     mixed = members.groupBy("key").agg(F.count("*").alias("size"), F.min("own").alias("low"), F.max("own").alias("high"))
     mixed = mixed.where("low <> high").select("key", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    signed = members.join(materialize(mixed), "key").join(distinct.select(F.col("first").alias("id"), "signature"), "id")
+    signed = members.join(materialize(mixed), "key").join(distinct.select(F.col("first").alias("id"), "signature", "bands"), "id")
     dealt = signed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     )
-    dealt = dealt.select("key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "own", "signature")
+    blocks = F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
+    dealt = dealt.select("key", *blocks, "block", "id", "own", "signature", "bands")
 
     def close(rows: pa.Table) -> pa.Table:
         ids, own = (rows.column(name).combine_chunks() for name in ("id", "own"))
@@ -214,11 +216,14 @@ def _across_groups(members: DataFrame, groups: DataFrame, distinct: DataFrame) -
         block = rows.column("block").to_numpy()
         within = rows.column("one")[0] == rows.column("two")[0]
         values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+        bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        key = rows.column("key")[0].as_py()
         left, right = [], []
         # Texts of the largest group meet all others when those take their turn.
         for row in np.flatnonzero(own != np.bincount(own).argmax()):
             others = np.flatnonzero((own != own[row]) & (within | (block != block[row])))
             others = others[np.count_nonzero(values[others] == values[row], axis=1) >= CLOSE]
+            others = others[bands[row][np.argmax(bands[others] == bands[row], axis=1)] == key]
             left.append(np.full(len(others), row))
             right.append(others)
         left, right = (np.concatenate([np.empty(0, np.int64), *found]) for found in (left, right))
