@@ -21,6 +21,8 @@ from ledgerline.session import materialize
 
 #: Below this share of letters in one language, a text is a jumble rather than a text with quotations.
 LEAST_SHARE = 0.35
+#: Texts that share this many percent of their word shingles are copies of one another.
+COPY_SIMILARITY = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, similarity=COPY_SIMILARITY)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

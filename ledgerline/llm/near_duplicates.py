@@ -17,6 +17,7 @@ is confirmed on the full shingle sets.
 from __future__ import annotations
 
 from functools import lru_cache
+from math import ceil, floor, log, log1p, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,12 @@ from ledgerline.llm.components import components
 from ledgerline.session import materialize
 
 SHINGLE_WORDS = 5
-#: Links need 100 * shared shingles >= SIMILARITY * all shingles of both texts.
+#: Links need 100 * shared shingles >= similarity * all shingles of both texts; this one holds unless another is given.
 SIMILARITY = 85
-#: 24 bands of 6 values (3 permutations): a pair at the threshold is missed once in 80,000 times.
-BANDS = 24
+#: A band holds 6 values, the smallest and the largest of 3 permutations.
 BAND_PERMUTATIONS = 3
-#: A pair at the threshold agrees in 122 of its 144 values on average; fewer than this is four deviations off.
-CLOSE = 105
+#: Chance that two long texts at the threshold agree in no band.
+MISSED = 1 / 80_000
 #: Texts of a bucket that are compared in one block.
 BLOCK = 2048
 #: Distinct words whose hashes a worker remembers before it starts afresh.
@@ -43,10 +43,26 @@ REMEMBERED = 1_000_000
 #: Ids that may be sent to every executor (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
-_RANDOM = np.random.default_rng(20)
-_PLACES = _RANDOM.integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FACTORS = _RANDOM.integers(0, 2**63, BANDS * BAND_PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_IN_BAND = _RANDOM.integers(0, 2**63, (BANDS, 2 * BAND_PERMUTATIONS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = np.random.default_rng(20).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def bands_for(similarity: int) -> int:
+    """Bands that texts of this similarity need; equal texts are found without any."""
+    return ceil(log(MISSED) / log1p(-((min(similarity, 99) / 100) ** (2 * BAND_PERMUTATIONS))))
+
+
+def least_agreement(similarity: int) -> int:
+    """Signature values in which a pair must agree: four deviations below the average of pairs at the threshold."""
+    values, share = 2 * BAND_PERMUTATIONS * bands_for(similarity), similarity / 100
+    return floor(values * share - 4 * sqrt(values * share * (1 - share)))
+
+
+@lru_cache
+def permutations(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors that permute the hashes, and those that join the values of each band; the same in every process."""
+    random = np.random.default_rng(bands)
+    sizes = bands * BAND_PERMUTATIONS, (bands, 2 * BAND_PERMUTATIONS)
+    return tuple(random.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for size in sizes)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -88,30 +104,31 @@ def shingle_set(text: str | None) -> np.ndarray:
     return combined[np.concatenate(([True], combined[1:] != combined[:-1]))]
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def signatures(sets: list[np.ndarray], bands: int) -> tuple[np.ndarray, np.ndarray]:
     """Band keys of non-empty shingle sets, and one byte of each of their signature values; a row each."""
+    factors, in_band = permutations(bands)
     joined = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    keys = np.zeros((len(sets), BANDS), dtype=np.uint64)
-    values = np.empty((len(sets), 2 * len(_FACTORS)), dtype=np.uint8)
-    for number, factor in enumerate(_FACTORS):
+    keys = np.zeros((len(sets), bands), dtype=np.uint64)
+    values = np.empty((len(sets), 2 * len(factors)), dtype=np.uint8)
+    for number, factor in enumerate(factors):
         band, place = divmod(number, BAND_PERMUTATIONS)
         permuted = joined * factor
         for end, extreme in enumerate((np.minimum, np.maximum)):
             value = mix(extreme.reduceat(permuted, starts))
             values[:, 2 * number + end] = value.astype(np.uint8)
-            keys[:, band] += value * _IN_BAND[band, 2 * place + end]
+            keys[:, band] += value * in_band[band, 2 * place + end]
     return mix(keys), values
 
 
-def sketch(docs: DataFrame, id_type: str) -> DataFrame:
+def sketch(docs: DataFrame, id_type: str, bands: int) -> DataFrame:
     """``id``, ``n_shingles``, ``same`` (equal for equal shingle sets), ``bands`` and ``signature`` of every row."""
 
     def make():
         def apply(rows: dict[str, list]) -> dict[str, list]:
             sets = [shingle_set(text) for text in rows["text"]]
             filled = [own for own in sets if len(own)]
-            keys, values = signatures(filled) if filled else (np.empty(0, np.uint64), [])
+            keys, values = signatures(filled, bands) if filled else (np.empty(0, np.uint64), [])
             keys, values = iter(keys.view(np.int64).tolist()), iter(values)
             return {
                 "id": rows["id"],
@@ -126,7 +143,7 @@ def sketch(docs: DataFrame, id_type: str) -> DataFrame:
     return map_texts(docs, make, f"id {id_type}, n_shingles long, same string, bands array<long>, signature binary", "text")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose full shingle sets are similar enough."""
     pairs = materialize(pairs)
     ids = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
@@ -145,7 +162,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 latest[:] = text, shingle_set(text)
             one, two = latest[1], shingle_set(other)
             shared = len(np.intersect1d(one, two, assume_unique=True))
-            return 100 * shared >= SIMILARITY * (len(one) + len(two) - shared)
+            return 100 * shared >= similarity * (len(one) + len(two) - shared)
 
         def apply(rows: dict[str, list]) -> dict[str, list]:
             kept = [similar(*texts) for texts in zip(rows["text"], rows["text_b"], strict=True)]
@@ -168,7 +185,7 @@ def _bucket_members(distinct: DataFrame) -> DataFrame:
     return materialize(shared.join(shared.groupBy("id").agg(F.sum("size").alias("shares")), "id").drop("size"))
 
 
-def _pairs(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _pairs(members: DataFrame, groups: DataFrame | None, similarity: int) -> DataFrame:
     """One leader of every bucket (``a``) with each other text (``b``) of the bucket that is not in its group.
 
     The first leader is the text that shares most.  Once there are groups, the
@@ -186,19 +203,20 @@ def _pairs(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     return (
         members.join(leaders, "key")
         .where("own <> leader.own")
-        .where(f"100 * least(n, leader.n) >= {SIMILARITY} * greatest(n, leader.n)")
+        .where(f"100 * least(n, leader.n) >= {similarity} * greatest(n, leader.n)")
         .select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
         .distinct()
     )
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, distinct: DataFrame) -> DataFrame:
+def _across_groups(members: DataFrame, groups: DataFrame, distinct: DataFrame, similarity: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different groups that share a bucket and whose signatures are close.
 
     A large bucket is cut into blocks, and every two blocks meet in one task, so
     no group of rows holds more than two of them.  A pair is given by the first
     bucket it shares.
     """
+    least = least_agreement(similarity)
     own = groups.select("id", F.col("component").alias("own"))
     members = members.select("key", "id").join(own, "id", "left").withColumn("own", F.coalesce("own", "id"))
     mixed = members.groupBy("key").agg(F.count("*").alias("size"), F.min("own").alias("low"), F.max("own").alias("high"))
@@ -222,7 +240,7 @@ def _across_groups(members: DataFrame, groups: DataFrame, distinct: DataFrame) -
         # Texts of the largest group meet all others when those take their turn.
         for row in np.flatnonzero(own != np.bincount(own).argmax()):
             others = np.flatnonzero((own != own[row]) & (within | (block != block[row])))
-            others = others[np.count_nonzero(values[others] == values[row], axis=1) >= CLOSE]
+            others = others[np.count_nonzero(values[others] == values[row], axis=1) >= least]
             others = others[bands[row][np.argmax(bands[others] == bands[row], axis=1)] == key]
             left.append(np.full(len(others), row))
             right.append(others)
@@ -234,16 +252,19 @@ def _across_groups(members: DataFrame, groups: DataFrame, distinct: DataFrame) -
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicate_groups(
+    df: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: int = SIMILARITY
+) -> DataFrame:
     """``id``, ``n_shingles`` and ``component`` (smallest id of the group) of every row.
 
+    Two texts are linked if they share at least ``similarity`` percent of their shingles.
     Texts without words have no shingles and stand alone.  Rows without an id
     are measured but not compared; their component is null.  Rows that repeat an
     id count as versions of one document: a link to one is a link to all.
     """
     id_type = df.schema[id_column].dataType.simpleString()
     docs = id_and_text(df, id_column, text_column)
-    sketches = materialize(sketch(docs, id_type))
+    sketches = materialize(sketch(docs, id_type, bands_for(similarity)))
     compared = sketches.where("id IS NOT NULL AND n_shingles > 0")
     distinct = materialize(
         compared.groupBy("same").agg(
@@ -252,11 +273,11 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column:
     )
     links, groups = None, None
     members = _bucket_members(distinct)
-    while (found := materialize(confirmed(_pairs(members, groups), docs))).count():
+    while (found := materialize(confirmed(_pairs(members, groups, similarity), docs, similarity))).count():
         links = found if links is None else links.union(found)
         groups = components(links)
     groups = components(found) if groups is None else groups
-    rest = materialize(confirmed(_across_groups(members, groups, distinct), docs))
+    rest = materialize(confirmed(_across_groups(members, groups, distinct, similarity), docs, similarity))
     if rest.count():
         groups = components(rest if links is None else links.union(rest))
     named = distinct.select("same", "first").join(groups, F.col("first") == F.col("id"), "left").select(
@@ -267,8 +288,10 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column:
     )
 
 
-def without_near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_near_duplicates(
+    df: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: int = SIMILARITY
+) -> DataFrame:
     """The first document of every group, with all its columns; rows without an id stay."""
-    groups = near_duplicate_groups(df, id_column, text_column)
+    groups = near_duplicate_groups(df, id_column, text_column, similarity)
     copies = groups.where("component <> id").select(F.col("id").alias("copy_id")).distinct()
     return df.join(copies, df[id_column] == copies["copy_id"], "left_anti")

@@ -130,7 +130,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document among texts that share most of their shingles; the first of each group is kept."""
-    groups = near_duplicate_groups(table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(table(spark, data_dir, "documents"), similarity=85)
     return groups.select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
     )

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import corpus_pipeline
 from ledgerline.llm.components import components
-from ledgerline.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from ledgerline.llm.near_duplicates import bands_for, least_agreement, near_duplicate_groups, without_near_duplicates
 
 
 def shingles(text):
@@ -72,6 +72,23 @@ def test_pairs_hidden_in_a_template_are_found(spark):
     assert {row.id: row.component for row in found.collect()} == grouped(links, sets)
 
 
+def test_the_similarity_is_a_choice(spark):
+    assert (bands_for(85), least_agreement(85)) == (24, 105)
+    chooser = random.Random(4)
+    texts = []
+    for name in range(400):
+        base = [f"b{name}x{n}" for n in range(104)]
+        copy = list(base)
+        # Two changed words a distance apart touch 10 of 100 shingles: 90 of 110 are shared.
+        for at in (chooser.randrange(10, 40), chooser.randrange(50, 90)):
+            copy[at] = "changed"
+        texts += [" ".join(base), " ".join(copy)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert without_near_duplicates(docs, similarity=85).count() == 800
+    assert {row.doc_id for row in without_near_duplicates(docs, similarity=80).collect()} == set(range(0, 800, 2))
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, "").count() == 400
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 130)] + [(129, 99), (7, 7), (200, 201), (201, 200)]
     found = {row.id: row.component for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
