@@ -1,10 +1,11 @@
 """Quality cutoffs that reject only few good documents, proven on labelled ones.
 
-Every rule measures a text and has a ladder of cutoffs.  For each stratum and
-cutoff, an exact binomial test on the labelled good documents asks whether the
-rule rejects more than the allowed share of good ones; the tests together keep
-one error level (each takes its equal part).  The strictest proven cutoff
-applies, and a rule without one rejects nothing in that stratum.  Only DataFrame
+Every rule measures a text and has a ladder of cutoffs.  The ladders are joined
+into one fixed sequence of cutoffs, and every cutoff adds to those before it.  For
+each stratum, an exact binomial test on the labelled good documents asks after each
+step whether all cutoffs so far reject more than the allowed share of good ones.
+Rejections only grow along the sequence, so that the first failure ends it, and the
+tests of a stratum need no more than the error level of one.  Only DataFrame
 functions are used.
 """
 
@@ -54,40 +55,39 @@ def binomial_tail(n: Column, at_most: Column, chance: float) -> Column:
     return F.when(at_most > n * chance, F.lit(1.0)).otherwise(F.aggregate(terms, start, add, lambda total: total["sum"]))
 
 
+def tightening(rules: tuple[Rule, ...]) -> list[tuple[Rule, float]]:
+    """The sequence of cutoffs: each rule's ladder in turn without its strictest cutoff, then the strictest of each.
+
+    The strictest cutoffs fail first where good documents are unusual, and would keep the rules after them from applying.
+    """
+    return [(rule, cutoff) for rule in rules for cutoff in rule.ladder[:0:-1]] + [(rule, rule.ladder[0]) for rule in rules]
+
+
 def proven_cutoffs(good: DataFrame, rules: tuple[Rule, ...], false_rejection: float, error: float) -> DataFrame:
     """Cutoffs from good documents (``stratum`` and the rules' columns): ``stratum``, ``cutoffs`` (a map by rule name).
 
     ``false_rejection`` is the share of good documents that all rules together
-    may reject in a stratum; ``error`` the chance that any of them rejects more.
+    may reject in a stratum; ``error`` the chance that they reject more in any.
+    Strata with too few good documents to prove anything take no part of it.
     """
-    values = F.array(
-        *(
-            F.struct(
-                F.lit(rule.name).alias("rule"),
-                F.array(*map(F.lit, rule.ladder)).alias("ladder"),
-                F.expr(f"cast(size(filter(array{rule.ladder}, step -> {rule.measure} > step)) as int)").alias("passed"),
-            )
-            for rule in rules
-        )
-    )
-    reached = (
-        good.select("stratum", F.explode(values).alias("value"))
-        .groupBy("stratum", "value.rule", "value.ladder", "value.passed")
-        .agg(F.count("*").alias("rows"))
-    )
-    tests = (
-        reached.groupBy("stratum", "rule", "ladder")
-        .agg(F.sum("rows").alias("n"), F.collect_list(F.struct("passed", "rows")).alias("reached"))
-        .select("stratum", "rule", "n", "reached", F.posexplode("ladder").alias("step", "cutoff"))
+    steps = tightening(rules)
+    # The step that rejects a document first; 0 if none does.
+    first = F.array_position(F.array(*(F.expr(rule.measure) > cutoff for rule, cutoff in steps)), True)
+    reached = good.select("stratum", first.alias("first")).groupBy("stratum", "first").agg(F.count("*").alias("rows"))
+    strata = (
+        reached.groupBy("stratum")
+        .agg(F.sum("rows").alias("n"), F.collect_list(F.struct("first", "rows")).alias("reached"))
+        .where(F.pow(F.lit(1 - false_rejection), "n") <= error)
+        # One row for each stratum: small enough to be counted in one place.
+        .withColumn("strata", F.count("*").over(Window.partitionBy()))
     )
+    ladder = F.array(*(F.struct(F.lit(rule.name).alias("rule"), F.lit(cutoff).alias("cutoff")) for rule, cutoff in steps))
+    tests = strata.select("*", F.posexplode(ladder).alias("step", "added"))
     rejected = F.aggregate(
-        F.filter("reached", lambda one: one["passed"] > F.col("step")), F.lit(0).cast("long"), lambda total, one: total + one["rows"]
-    )
-    # A few tests for each stratum: small enough to be counted in one place.
-    tests = tests.select(
-        "stratum", "rule", "cutoff", "n", rejected.alias("rejected"), F.count("*").over(Window.partitionBy()).alias("tests")
+        F.filter("reached", lambda one: one["first"].between(1, F.col("step") + 1)), F.lit(0).cast("long"), lambda total, one: total + one["rows"]
     )
-    proven = tests.where(binomial_tail(F.col("n"), F.col("rejected"), false_rejection / len(rules)) <= error / F.col("tests"))
+    tests = tests.select("stratum", "added.*", "n", "strata", rejected.alias("rejected"))
+    proven = tests.where(binomial_tail(F.col("n"), F.col("rejected"), false_rejection) <= error / F.col("strata"))
     strictest = proven.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
     return strictest.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 

@@ -45,6 +45,15 @@ def test_only_proven_cutoffs_apply(spark):
     assert found == {"a": {"value": 3.0}}
 
 
+def test_a_few_hundred_good_documents_prove_cutoffs(spark):
+    # Made-up measures: "d" has long words throughout, which must not keep the other rules from applying; "e" is too small.
+    rows = [(lang, 0.0, 5.0) for lang in "abc" for _ in range(230)] + [("d", 0.0, 40.0)] * 230 + [("e", 0.0, 5.0)] * 20
+    good = spark.createDataFrame(rows, "stratum string, symbols double, length double")
+    rules = (Rule("symbols", "symbols", (0.1, 0.2, 1.0)), Rule("length", "length", (7.0, 15.0)))
+    found = {row.stratum: row.cutoffs for row in proven_cutoffs(good, rules, 0.02, 0.05).collect()}
+    assert found == {lang: {"symbols": 0.1, "length": 7.0} for lang in "abc"} | {"d": {"symbols": 0.2}}
+
+
 def test_judging_keeps_every_row(spark, odd_documents):
     measured = with_measures(odd_documents.withColumn("lang", F.lit(None).cast("string")))
     none = spark.createDataFrame([], "doc_id long, quality int")
