@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +39,34 @@ AROUND_NAMES = set(
     "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Parts that may be longer than the main text.
+LONG_PARTS = set("ad ads advert adverts advertisement comment comments disqus related sponsor sponsored".split())
+#: Names that tell what a page has, lacks or is about, as in has-sidebar, no-comments or tag-social; they name no part.
+ABOUT_PAGE = re.compile(r"(?<![a-z])(?:has|no|not|with|without|hide|tag|category)[-_][\w-]*", re.IGNORECASE)
 MAIN_NAMES = {"article", "content", "main", "post", "entry", "story", "body", "text"}
 
 
+class Mark(NamedTuple):
+    """An element that its name or tag marks as a part around the main text, or as main text."""
+
+    tag: str
+    part_names: set[str]
+    #: How much its plain text counts as main text.
+    weight: int
+    #: Marked elements around it, by number.
+    within: tuple[int, ...]
+
+
 class Page:
     """Blocks of text in page order, each with the paths of the containers it lies in."""
 
     def __init__(self, html: str) -> None:
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []
-        # Open elements: tag, paths of the containers down to it, whether it is around the main text.
-        stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
+        self._marks: list[Mark] = []
+        # For each block the marked elements it lies in.
+        self._within: list[tuple[int, ...]] = []
+        # Open elements: tag, paths of the containers down to it, whether its tag is around the main text, marked elements.
+        stack: list[tuple[str, tuple[str, ...], bool, tuple[int, ...]]] = [("", (), False, ())]
         text: list[str] = []
         linked = links = at = 0
         while tag := TAG.search(html, at):
@@ -73,24 +92,62 @@ class Page:
                 if stack[-1][0] == "p" or stack[-1][0] == name and name in SIBLINGS:
                     stack.pop()
                 if name != "hr":
-                    stack.append(self._open(name, _names(tag[3]), stack))
+                    stack.append(self._open(name, tag[3], stack))
         text.append(html[at:])
         self._close(text, linked, *stack[-1][1:])
+        if any(mark.part_names for mark in self._marks):
+            parts = self._parts()
+            self.blocks = [block for block, within in zip(self.blocks, self._within, strict=True) if parts.isdisjoint(within)]
 
-    def _close(self, text: list[str], linked: int, paths: tuple[str, ...], around: bool) -> None:
+    def _close(self, text: list[str], linked: int, paths: tuple[str, ...], around: bool, within: tuple[int, ...]) -> None:
         if text and not around and (joined := " ".join(unescape("".join(text)).split())):
             self.blocks.append((paths, joined, linked))
+            self._within.append(within)
         text.clear()
 
-    @staticmethod
-    def _open(name: str, names: set[str], stack: list[tuple[str, tuple[str, ...], bool]]) -> tuple[str, tuple[str, ...], bool]:
-        _, paths, around = stack[-1]
-        around = around or name in AROUND or name != "body" and bool(names & AROUND_NAMES)
+    def _open(
+        self, name: str, attributes: str, stack: list[tuple[str, tuple[str, ...], bool, tuple[int, ...]]]
+    ) -> tuple[str, tuple[str, ...], bool, tuple[int, ...]]:
+        _, paths, around, within = stack[-1]
+        names = _names(attributes)
         # A header inside the article holds its title.
-        around = around or name == "header" and not any(one[0] in ("article", "main") for one in stack)
+        around = around or name in AROUND or name == "header" and not any(one[0] in ("article", "main") for one in stack)
         if name in CONTAINERS:
             paths = (*paths, ">".join([*paths[-1:], ".".join([name, *sorted(names)])]))
-        return name, paths, around
+        if name != "body" and not around:
+            part_names = names & AROUND_NAMES and _names(attributes, ABOUT_PAGE) & AROUND_NAMES
+            weight = 3 if name == "article" else 2 if name == "main" or name in CONTAINERS and names & MAIN_NAMES and not part_names else 0
+            if part_names or weight:
+                self._marks.append(Mark(name, part_names, weight, within))
+                within = (*within, len(self._marks) - 1)
+        return name, paths, around, within
+
+    def _parts(self) -> set[int]:
+        """Marked elements that are around the main text: those named so, unless the main text is in them."""
+        marks = self._marks
+        sizes, loose, total = [0] * len(marks), defaultdict(int), 0
+        for (_, text, linked), within in zip(self.blocks, self._within, strict=True):
+            plain = max(0, len(text) - 2 * linked)
+            total += plain
+            for number in within:
+                sizes[number] += plain
+            loose[next((number for number in reversed(within) if marks[number].part_names), None)] += plain
+        main = [(number, mark.weight * sizes[number], mark.within) for number, mark in enumerate(marks) if mark.weight and sizes[number]]
+
+        def holds_main_text(number: int, mark: Mark) -> bool:
+            # An article in another one is a comment or a teaser if it is named so.
+            if mark.tag in ("article", "main") and not any(marks[one].tag == "article" for one in mark.within):
+                return True
+            inside = max((value for _, value, within in main if number in within), default=0)
+            beside = max((value for one, value, within in main if one != number and number not in within and one not in mark.within), default=0)
+            # Teasers and comments may be articles too, but short ones beside the main text.
+            if 2 * inside > beside and inside > loose[None] + sum(loose[one] for one in mark.within if marks[one].part_names):
+                return True
+            if mark.part_names & LONG_PARTS:
+                return sizes[number] == total > 0
+            return sizes[number] > max(beside, total / 2)
+
+        return {number for number, mark in enumerate(marks) if mark.part_names and not holds_main_text(number, mark)}
 
     def best(self) -> str | None:
         """Path of the container with the most plain text; those named or tagged as main text count more."""
@@ -115,11 +172,13 @@ class Page:
         return "\n".join(found)
 
 
-def _names(attributes: str) -> set[str]:
-    """Words of the class, id and role, without numbers, so that pages of one template agree."""
+def _names(attributes: str, but: re.Pattern[str] | None = None) -> set[str]:
+    """Words of the class, id and role, without numbers, so that pages of one template agree; ``but`` leaves out names."""
     if not attributes:
         return set()
     found = " ".join("".join(one) for one in CLASS.findall(attributes)).lower()
+    if but:
+        found = but.sub(" ", found)
     return set(re.findall(r"[a-z]+", found))
 
 

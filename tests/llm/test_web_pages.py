@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+import pytest
+
 from ledgerline.llm.main_text import Page, extract_main_text
 from ledgerline.llm.warc_archives import parse_archive, read_archives, write_archives
 
@@ -61,6 +63,30 @@ def test_main_text_of_odd_pages(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+STORY = "The story of the river is long and has many turns. " * 8
+REPLY = "I do not agree with this at all, and here is why. " * 30
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='site has-sidebar'><article><p>{0}</article><div class=sidebar><p>Side</div></div>",
+        "<main class='no-comments'><p>{0}</main><div class=comments><p>{1}</div>",
+        "<article class='post tag-social'><p>{0}</article>",
+        "<div class='widget-area'><article><p>{0}</article></div><div class=comments><article class=comment><p>Nice!</article></div>",
+        "<main><div class='form-page'><article><p>{0}</article></div></main>",
+        "<p>Site<div class='elementor-widget'><p>{0}</div>",
+        "<article><div class='text no-share'><p>{0}</div><div class=comments><p>{1}</div></article>",
+        "<div class=post><p>{0}</div><div class=comments><p>{1}</div>",
+        "<main><p>{0}</p><div class=comments><article class=comment><p>Nice!</article></div></main>",
+        "<article><p>{0}</p><article class=comment><p>Nice!</article></article>",
+    ],
+)
+def test_names_of_a_layout_do_not_hide_the_article(html):
+    page = Page(f"<body>{html.format(STORY, REPLY)}</body>")
+    assert page.text(page.best()) == STORY.strip()
+
+
 def test_a_host_agrees_on_one_container(spark):
     usual = "<div class=story><p>Story number {0} tells a lot about things.</div><div class=more><p>{1}</div>"
     rows = [(n, "http://h.example/", usual.format(n, "More.")) for n in range(5)]
