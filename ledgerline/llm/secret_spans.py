@@ -33,7 +33,8 @@ WINDOW = 20
 ENTROPY = ((re.compile(r"[0-9]+"), 9.0), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0), (re.compile(r"[^0-9]+"), 4.1), (re.compile(r".+"), 3.7))
 #: Random-looking strings that are no secrets: UUIDs, dates and times, placeholders.
 ALLOWED = re.compile(
-    r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z|\A[0-9]{4}-[0-9]{2}-[0-9]{2}|EXAMPLE|example|xxxx|XXXX"
+    r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z|EXAMPLE|example|xxxx|XXXX"
+    r"|\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T_-]?[0-9]{2}(?:[:_-]?[0-9]{2}){1,2}(?:[.]?[0-9]{1,9})?(?:Z|[+-][0-9:]{2,6})?)?\Z"
 )
 #: Paths and names of several parts are none either if each part is a word, with a short number at most.
 JOINT = re.compile(r"[/_=-]+")
@@ -72,8 +73,19 @@ def is_random(string: str) -> bool:
     return False
 
 
+def _between(text: str, start: int, end: int, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """The long pieces of a string that known spans leave, without the signs that join them to the rest."""
+    for known_start, known_end, _ in [*sorted(known), (end, end, "")]:
+        piece = text[start : max(start, known_start)]
+        first = start + len(piece) - len(piece.lstrip("/_=-"))
+        last = first + len(piece.strip("/_=-"))
+        if last - first >= WINDOW:
+            yield first, last
+        start = max(start, known_end)
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and kind of every secret, in order; a random string that overlaps a known shape is not listed again."""
+    """Start, end and kind of every secret, in order; of a string that holds a known shape, only the rest can be random."""
     found = []
     if ":" in text or "=" in text:
         found += [(*match.span(), "assign") for match in ASSIGN.finditer(text) if len(match[1]) >= LEAST_LENGTH["assign"]]
@@ -85,7 +97,9 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
             for match in shape.finditer(text, *long.span())
             if match.end() - match.start() >= LEAST_LENGTH[kind]
         ]
-        if not known and not any(start < long.end() and end > long.start() for start, end, _ in found) and is_random(long[0]):
+        if within := known + [one for one in found if one[0] < long.end() and one[1] > long.start()]:
+            known += [(*piece, "random") for piece in _between(text, *long.span(), within) if is_random(text[slice(*piece)])]
+        elif is_random(long[0]):
             known = [(*long.span(), "random")]
         found += known
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
