@@ -26,8 +26,14 @@ COPY_SIMILARITY = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a main language; those without letters or with no language that leads go."""
-    found = language_of(docs, F.col("text"), fit_languages(docs))
+    """Documents with a main language; those without letters or with no language that leads go.
+
+    If no document names its language, none can be told, and all texts with letters stay.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_of(docs, F.col("text"), model)
     judged = docs.withColumn("_language", found)
     kept = (F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= LEAST_SHARE)
     return judged.where(kept).select(*docs.columns)
