@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.benchmark_overlap import find_overlap
+from ledgerline.llm.collocations import collocations
 from ledgerline.llm.id_files import read_id_files, write_id_files
 from ledgerline.llm.languages import fit_languages, language_of
 from ledgerline.llm.main_text import extract_main_text
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.quality_rules import judge
 from ledgerline.llm.secret_spans import secret_spans
+from ledgerline.llm.simhash_groups import simhash_groups
 from ledgerline.llm.text_measures import with_measures
 from ledgerline.llm.token_counts import count_tokens
 from ledgerline.llm.token_ids import decode_ids, encode_texts
@@ -27,6 +29,7 @@ from ledgerline.session import checkpoint_dir, materialize
 
 CONTEXT_TOKENS = 1024
 DOCUMENT_END = 2
+PHRASES_PER_LANGUAGE = 2000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -147,3 +150,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and its group among documents whose fingerprints differ in a few bits."""
+    groups = simhash_groups(table(spark, data_dir, "documents"), distance=4)
+    fingerprint = F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint")
+    return groups.select(F.col("id").alias("doc_id"), fingerprint, F.col("component").alias("component_id"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words occur together far more often than apart."""
+    return collocations(table(spark, data_dir, "documents"), PHRASES_PER_LANGUAGE)
