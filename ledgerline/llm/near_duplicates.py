@@ -9,9 +9,9 @@ is compared with one leader, the text that shares buckets with the most others,
 which is what copies have in common.  Where that leaves several groups in a
 bucket, another leader takes a turn, until a turn finds no new link.  This joins
 large groups at one comparison for each text and turn.  Buckets that still hold
-several groups are then searched whole, in blocks: signatures are compared
-across groups, and pairs that agree often enough are candidates too.  Every link
-is confirmed on the full shingle sets.
+several groups are then searched whole, in blocks: where signatures of two groups
+agree often enough, their texts are compared.  Every link is confirmed on the
+full shingle sets.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerline.llm.batches import id_and_text, map_texts
+from ledgerline.llm.batches import id_and_text, kept_by_worker, map_texts
 from ledgerline.llm.components import components
 from ledgerline.session import materialize
 
@@ -38,6 +38,8 @@ BAND_PERMUTATIONS = 3
 MISSED = 1 / 80_000
 #: Texts of a bucket that are compared in one block.
 BLOCK = 2048
+#: Shingles of texts that a task keeps while it compares them (8 bytes each).
+HELD_SHINGLES = 5_000_000
 #: Distinct words whose hashes a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 #: Ids that may be sent to every executor (8 bytes each); more are joined by a shuffle.
@@ -80,10 +82,9 @@ class WordHashes(dict):
         return found
 
 
-@lru_cache(maxsize=1)
 def word_hashes() -> WordHashes:
     """One table per Python worker."""
-    return WordHashes()
+    return kept_by_worker("word hashes", WordHashes)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -143,6 +144,11 @@ def sketch(docs: DataFrame, id_type: str, bands: int) -> DataFrame:
     return map_texts(docs, make, f"id {id_type}, n_shingles long, same string, bands array<long>, signature binary", "text")
 
 
+def are_similar(one: np.ndarray, two: np.ndarray, similarity: int) -> bool:
+    shared = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * shared >= similarity * (len(one) + len(two) - shared)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose full shingle sets are similar enough."""
     pairs = materialize(pairs)
@@ -160,9 +166,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
             # Pairs of one text follow each other, so its set is kept.
             if latest[0] != text:
                 latest[:] = text, shingle_set(text)
-            one, two = latest[1], shingle_set(other)
-            shared = len(np.intersect1d(one, two, assume_unique=True))
-            return 100 * shared >= similarity * (len(one) + len(two) - shared)
+            return are_similar(latest[1], shingle_set(other), similarity)
 
         def apply(rows: dict[str, list]) -> dict[str, list]:
             kept = [similar(*texts) for texts in zip(rows["text"], rows["text_b"], strict=True)]
@@ -209,47 +213,66 @@ def _pairs(members: DataFrame, groups: DataFrame | None, similarity: int) -> Dat
     )
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, distinct: DataFrame, similarity: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different groups that share a bucket and whose signatures are close.
+class ShingleSets(dict):
+    """Shingle sets of texts by row, computed when first asked for and forgotten once they take too much room."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        super().__init__()
+        self.texts, self.held = texts, 0
+
+    def __missing__(self, row: int) -> np.ndarray:
+        if self.held > HELD_SHINGLES:
+            self.clear()
+            self.held = 0
+        self[row] = found = shingle_set(self.texts[row].as_py())
+        self.held += len(found)
+        return found
+
+
+def _across_groups(members: DataFrame, groups: DataFrame, distinct: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+    """Links ``a``, ``b`` between different groups in a bucket, confirmed on the full shingle sets.
 
     A large bucket is cut into blocks, and every two blocks meet in one task, so
-    no group of rows holds more than two of them.  A pair is given by the first
-    bucket it shares.
+    no group of rows holds more than two of them.  Texts with close signatures
+    are compared unless their groups have met already, so a task gives fewer
+    links than it has texts.  A pair is compared in the first bucket it shares.
     """
     least = least_agreement(similarity)
     own = groups.select("id", F.col("component").alias("own"))
     members = members.select("key", "id").join(own, "id", "left").withColumn("own", F.coalesce("own", "id"))
     mixed = members.groupBy("key").agg(F.count("*").alias("size"), F.min("own").alias("low"), F.max("own").alias("high"))
     mixed = mixed.where("low <> high").select("key", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    signed = members.join(materialize(mixed), "key").join(distinct.select(F.col("first").alias("id"), "signature", "bands"), "id")
+    signed = members.join(materialize(mixed), "key").join(distinct.select(F.col("first").alias("id"), "signature", "bands"), "id").join(docs, "id")
     dealt = signed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     )
     blocks = F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
-    dealt = dealt.select("key", *blocks, "block", "id", "own", "signature", "bands")
+    dealt = dealt.select("key", *blocks, "block", "id", "own", "signature", "bands", "text")
 
-    def close(rows: pa.Table) -> pa.Table:
+    def links(rows: pa.Table) -> pa.Table:
         ids, own = (rows.column(name).combine_chunks() for name in ("id", "own"))
-        own = own.dictionary_encode().indices.to_numpy()
+        own = own.dictionary_encode().indices.to_numpy().copy()
         block = rows.column("block").to_numpy()
         within = rows.column("one")[0] == rows.column("two")[0]
         values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         key = rows.column("key")[0].as_py()
+        sets = ShingleSets(rows.column("text"))
         left, right = [], []
         # Texts of the largest group meet all others when those take their turn.
-        for row in np.flatnonzero(own != np.bincount(own).argmax()):
+        for row in np.flatnonzero(own != np.bincount(own).argmax()).tolist():
             others = np.flatnonzero((own != own[row]) & (within | (block != block[row])))
             others = others[np.count_nonzero(values[others] == values[row], axis=1) >= least]
             others = others[bands[row][np.argmax(bands[others] == bands[row], axis=1)] == key]
-            left.append(np.full(len(others), row))
-            right.append(others)
-        left, right = (np.concatenate([np.empty(0, np.int64), *found]) for found in (left, right))
-        return pa.table({"a": ids.take(pa.array(left)), "b": ids.take(pa.array(right))})
+            for other in others.tolist():
+                if own[other] != own[row] and are_similar(sets[row], sets[other], similarity):
+                    own[own == own[other]] = own[row]
+                    left.append(row)
+                    right.append(other)
+        return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
 
     id_type = distinct.schema["first"].dataType.simpleString()
-    pairs = dealt.groupBy("key", "one", "two").applyInArrow(close, f"a {id_type}, b {id_type}")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return dealt.groupBy("key", "one", "two").applyInArrow(links, f"a {id_type}, b {id_type}")
 
 
 def near_duplicate_groups(
@@ -277,7 +300,7 @@ def near_duplicate_groups(
         links = found if links is None else links.union(found)
         groups = components(links)
     groups = components(found) if groups is None else groups
-    rest = materialize(confirmed(_across_groups(members, groups, distinct, similarity), docs, similarity))
+    rest = materialize(_across_groups(members, groups, distinct, docs, similarity))
     if rest.count():
         groups = components(rest if links is None else links.union(rest))
     named = distinct.select("same", "first").join(groups, F.col("first") == F.col("id"), "left").select(
