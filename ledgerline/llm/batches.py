@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +14,21 @@ from pyspark.sql import functions as F
 SLICE_CHARS = 8_000_000
 
 
+_KEPT: dict[Hashable, Any] = {}
+
+
+def kept_by_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, kept in this Python process for its next partitions.
+
+    Spark uses processes again for later stages, so only the latest thing is
+    kept: what one operator has learnt takes no memory from the next.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def slices(batch: pa.RecordBatch, text_column: str, limit: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text each, without losing rows."""
     sizes = pc.binary_length(batch.column(text_column)).to_pylist()

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.batches import kept_by_worker
 from ledgerline.session import materialize
 
 #: Where the blocks of another script begin; letters below the first are Latin.
@@ -188,7 +189,8 @@ def language_of(df: DataFrame, text: Column, model: LanguageModel | None) -> Col
     def some(texts: list[str | None]) -> list[dict]:
         split = [(text or "").split() for text in texts]
         lengths = np.array([len(tokens) for tokens in split], dtype=np.int64)
-        scores, letters = shared.value.words(list(chain.from_iterable(split)))
+        model = kept_by_worker(("languages", id(shared.value)), lambda: shared.value)
+        scores, letters = model.words(list(chain.from_iterable(split)))
         labels = best_labels(scores, lengths)
         names, out, end = shared.value.languages, [], 0
         for length in lengths.tolist():

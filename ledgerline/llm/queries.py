@@ -23,7 +23,7 @@ from ledgerline.llm.secret_spans import secret_spans
 from ledgerline.llm.simhash_groups import simhash_groups
 from ledgerline.llm.text_measures import with_measures
 from ledgerline.llm.token_counts import count_tokens
-from ledgerline.llm.token_ids import decode_ids, encode_texts
+from ledgerline.llm.token_ids import encode_texts
 from ledgerline.llm.warc_archives import read_archives, write_archives
 from ledgerline.session import checkpoint_dir, materialize
 
@@ -47,9 +47,8 @@ def shared_folder(spark: SparkSession, name: str) -> str:
 
 def token_id_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both, so that any two runs can be compared."""
-    path = tokenizer("byte_bpe_50k.json")
-    decoded = decode_ids(encode_texts(table(spark, data_dir, "documents"), path), path)
-    return decoded.select(
+    encoded = encode_texts(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), decode=True)
+    return encoded.select(
         F.col("id").alias("doc_id"),
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

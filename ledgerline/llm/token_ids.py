@@ -10,18 +10,20 @@ of the batch that holds the pair.  ``decode_ids`` turns ids back into text.
 from __future__ import annotations
 
 import heapq
-from functools import lru_cache
-from itertools import chain
+from array import array
+from itertools import islice
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.batches import id_and_text, map_texts
+from ledgerline.llm.batches import id_and_text, kept_by_worker, map_texts
 from ledgerline.llm.byte_pairs import BytePairs, byte_pairs, shared_spec
 
-#: Distinct pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Bytes of pieces and their ids that a worker remembers before it starts afresh.
+REMEMBERED = 150_000_000
+#: Bytes that a remembered piece takes besides its characters, about.
+PIECE_COST = 200
 
 
 class PairIndexEncoder:
@@ -97,6 +99,14 @@ class PairIndexEncoder:
         return symbol[alive], counts
 
 
+class Numbers(dict):
+    """Numbers pieces in the order they are met."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
+
+
 class TextEncoder:
     """Ids of whole texts; distinct pieces are encoded once."""
 
@@ -105,37 +115,45 @@ class TextEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.ids_of: dict[str, bytes] = {token: np.uint32(number).tobytes() for token, number in self.pairs.added.items()}
+        self.numbers = Numbers({token: place for place, token in enumerate(self.pairs.added)})
+        self.ids_of = [np.uint32(number).tobytes() for number in self.pairs.added.values()]
+        self.held = 0
 
     def learn(self, pieces: list[str]) -> None:
         ids, counts = self.encoder.encode(pieces)
         ends = [0, *(4 * np.cumsum(counts)).tolist()]
         packed = ids.astype("<u4").tobytes()
-        self.ids_of.update(zip(pieces, (packed[a:b] for a, b in zip(ends, ends[1:], strict=False)), strict=True))
+        self.ids_of += (packed[a:b] for a, b in zip(ends, ends[1:], strict=False))
+        self.held += sum(map(len, pieces)) + PIECE_COST * len(pieces)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if len(self.ids_of) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.forget()
-        cut = [self.pairs.pieces(text) for text in texts]
-        if new := set(chain.from_iterable(cut)).difference(self.ids_of):
-            self.learn(list(new))
+        # Texts wait as numbers of their pieces, which take far less room than the pieces themselves.
+        cut = [array("I", map(self.numbers.__getitem__, self.pairs.pieces(text))) for text in texts]
+        if new := list(islice(self.numbers, len(self.ids_of), None)):
+            self.learn(new)
         return [b"".join(map(self.ids_of.__getitem__, pieces)) for pieces in cut]
 
 
-@lru_cache(maxsize=1)
 def text_encoder(spec: str) -> TextEncoder:
     """One encoder per Python worker; what it has learnt serves the worker's next partitions too."""
-    return TextEncoder(byte_pairs(spec))
+    return kept_by_worker(("byte pairs", spec), lambda: TextEncoder(byte_pairs(spec)))
 
 
-def encode_texts(df: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_texts(
+    df: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", decode: bool = False
+) -> DataFrame:
     """Encode every text: ``id``, ``n_tokens``, ``ids`` (packed little-endian unsigned 32-bit integers).
 
     The ids are those of the ``tokenizers`` library without special tokens
     added, truncation or padding; an end mark inside a text keeps its own id.
     A null or empty text has no ids.  Every row gives one row, repeated rows and
     null ids included; other columns are not read.
+
+    With ``decode``, the ids are also turned back into ``text``, as by
+    ``decode_ids`` but in the same pass, with one copy of the vocabulary.
     """
     spec: Broadcast = shared_spec(df.sparkSession, tokenizer_path)
     id_type = df.schema[id_column].dataType.simpleString()
@@ -145,11 +163,18 @@ def encode_texts(df: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
 
         def apply(rows: dict[str, list]) -> dict[str, list]:
             ids = encoder.encode(rows["text"])
-            return {"id": rows["id"], "n_tokens": [len(one) // 4 for one in ids], "ids": ids}
+            told = {"id": rows["id"], "n_tokens": [len(one) // 4 for one in ids], "ids": ids}
+            return told | {"text": [decoded(one, encoder.pairs) for one in ids]} if decode else told
 
         return apply
 
-    return map_texts(id_and_text(df, id_column, text_column), make, f"id {id_type}, n_tokens long, ids binary", "text")
+    schema = f"id {id_type}, n_tokens long, ids binary" + ", text string" * decode
+    return map_texts(id_and_text(df, id_column, text_column), make, schema, "text")
+
+
+def decoded(ids: bytes | None, pairs: BytePairs) -> str:
+    """The text of packed ids."""
+    return b"".join(map(pairs.spelled.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
 
 
 def decode_ids(df: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -162,13 +187,10 @@ def decode_ids(df: DataFrame, tokenizer_path: str) -> DataFrame:
     id_type = df.schema["id"].dataType.simpleString()
 
     def make():
-        spelled = byte_pairs(spec.value).spelled
+        pairs = byte_pairs(spec.value)
 
         def apply(rows: dict[str, list]) -> dict[str, list]:
-            texts = [
-                b"".join(map(spelled.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
-                for ids in rows["ids"]
-            ]
+            texts = [decoded(ids, pairs) for ids in rows["ids"]]
             return {"id": rows["id"], "n_tokens": rows["n_tokens"], "ids": rows["ids"], "text": texts}
 
         return apply

@@ -27,6 +27,8 @@ def test_ids_and_text_match_the_library(odd_documents, tokenizer_file):
     found = decode_ids(encode_texts(odd_documents, path), path).collect()
     assert Counter((row.id, tuple(np.frombuffer(row.ids, "<u4").tolist()), row.text) for row in found) == want
     assert all(row.n_tokens == len(row.ids) // 4 for row in found)
+    at_once = encode_texts(odd_documents, path, decode=True).collect()
+    assert Counter((row.id, row.n_tokens, row.ids, row.text) for row in at_once) == Counter((row.id, row.n_tokens, row.ids, row.text) for row in found)
 
 
 def test_counts_match_the_library(odd_documents, tokenizer_file):
@@ -55,6 +57,16 @@ def test_any_text_is_merged_as_in_the_library(text):
     assert counts.total(text) == len(ids)
 
 
+def test_forgetting_changes_no_ids(tokenizer_file, monkeypatch):
+    monkeypatch.setattr("ledgerline.llm.token_ids.REMEMBERED", 0)
+    path = tokenizer_file("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = TextEncoder(byte_pairs(file.read()))
+    texts = ["some words", "some other words<|endoftext|>", "some words"]
+    found = [np.frombuffer(encoder.encode([text])[0], "<u4").tolist() for text in texts]
+    assert found == library_ids(path, texts)
+
+
 _made = []
 
 
