@@ -16,7 +16,7 @@ from ledgerline.llm.languages import UNKNOWN, fit_languages, language_of
 from ledgerline.llm.near_duplicates import without_near_duplicates
 from ledgerline.llm.queries import table, tokenizer
 from ledgerline.llm.secret_spans import without_secrets
-from ledgerline.llm.token_ids import decode_ids, encode_texts
+from ledgerline.llm.token_ids import encode_texts
 from ledgerline.session import materialize
 
 #: Below this share of letters in one language, a text is a jumble rather than a text with quotations.
@@ -57,9 +57,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them: ``doc_id``, ``n_tokens``, ``ids``, ``round_trip``."""
-    path = tokenizer("byte_bpe_50k.json")
-    decoded = decode_ids(encode_texts(docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("hash"))), path, "key"), path)
-    return decoded.select("id.doc_id", "n_tokens", "ids", (F.xxhash64("text") == F.col("id.hash")).alias("round_trip"))
+    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    encoded = encode_texts(keyed, tokenizer("byte_bpe_50k.json"), "key", decode=True)
+    return encoded.select("id.doc_id", "n_tokens", "ids", (F.xxhash64("text") == F.col("id.hash")).alias("round_trip"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
