@@ -48,6 +48,11 @@ def _before(limit: int | None) -> Column:
 class FeedReplay:
     """Staged and clean tables of one feed for every prefix of the schedule."""
 
+    #: The staged table's newest order date before the first run; None while it is empty.
+    start_mark = None
+    #: The column of an event that holds the values its clean row was inserted with.
+    clean_source = "first"
+
     def __init__(self, rows: DataFrame, runs: DataFrame, spec: FeedSpec, materialize, keep=None):
         self.spec = spec
         self.runs = runs
@@ -73,10 +78,11 @@ class FeedReplay:
         earlier = Window.orderBy("rn").rowsBetween(Window.unboundedPreceding, -1)
         # A run stopped before its state write leaves the stored mark unchanged.
         saved_top = F.when(F.col("state_saved"), F.col("_top"))
+        start = F.lit(self.start_mark).cast("date")
         return self._keep(
             self.runs.select("rn", "state_saved")
             .join(top, "rn", "left")
-            .select("rn", F.max(saved_top).over(earlier).alias("mark"))
+            .select("rn", F.greatest(F.max(saved_top).over(earlier), start).alias("mark"))
         )
 
     def keep_rule(self) -> Column:
@@ -168,7 +174,7 @@ class FeedReplay:
         """Clean-layer values of an order from its first staged row, NULLs filled."""
         out = []
         for c in self.cols:
-            src = F.col(f"first.{c}")
+            src = F.col(f"{self.clean_source}.{c}")
             if c in ("product_src_id", "buyer_src_id", "branch_src_id"):
                 out.append(F.coalesce(src, F.lit(0)).alias(c))
             elif c in self.spec.text_columns:
@@ -194,7 +200,7 @@ class FeedReplay:
             *self.clean_values(),
             F.lit("SRC").alias("source_system"),
             F.lit(self.spec.entity).alias("source_entity"),
-            F.col("first.insert_dt").alias("insert_dt"),
+            F.col(f"{self.clean_source}.insert_dt").alias("insert_dt"),
         )
 
     def clean_events(self, limit: int | None) -> DataFrame:

@@ -54,6 +54,7 @@ from ledgerline.schemas import (
     NOT_AVAILABLE,
     UNKNOWN,
     UNKNOWN_MEMBER_ID,
+    FeedSpec,
 )
 from ledgerline.session import materialize
 from ledgerline.sources.feeds import read_feed, read_runs
@@ -114,8 +115,45 @@ class Warehouse:
     def __init__(self, spark: SparkSession, local_rows: DataFrame, global_rows: DataFrame, runs: DataFrame):
         self.spark = spark
         self.runs = ordered_runs(runs).persist(StorageLevel.MEMORY_AND_DISK)
-        self.local = FeedReplay(local_rows, self.runs, LOCAL, materialize, self._hold)
-        self.glob = FeedReplay(global_rows, self.runs, GLOBAL, materialize, self._hold)
+        self.local = self._replay(local_rows, LOCAL)
+        self.glob = self._replay(global_rows, GLOBAL)
+
+    # -- what was loaded before the first run: nothing; a load over stored tables overrides these --
+    #: Branches whose last update a run renews, and mart facts that the first run corrects.
+    branches_before = 0
+    mart_corrections = 0
+    #: First days of the first and last quarter that held facts.
+    quarters_before: tuple[str, str] | None = None
+
+    def _replay(self, rows: DataFrame, spec: FeedSpec) -> FeedReplay:
+        return FeedReplay(rows, self.runs, spec, materialize, self._hold)
+
+    def _fresh(self, rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
+        """Members that ``table`` lacked before the first run."""
+        return rows
+
+    def _members(self, table: str) -> DataFrame:
+        """All members of a core dimension, for lookups."""
+        return {
+            "ce_supplier": lambda: self.ce_supplier,
+            "ce_buyer": lambda: self.ce_buyer,
+            "ce_branch": lambda: self.ce_branch,
+            "ce_geo": lambda: self.ce_geo,
+            "ce_time": lambda: self.ce_time,
+            "ce_product_scd2": lambda: self.ce_product,
+        }[table]()
+
+    def _last_id(self, id_col: str) -> int:
+        """The greatest surrogate key given before the first run."""
+        return 0
+
+    def _earlier_candidates(self, per_run: DataFrame) -> DataFrame | None:
+        """The candidates (``_best``) and version numbers that products had before the first run, as run 0."""
+        return None
+
+    def _closings(self) -> DataFrame:
+        """``closed_in`` of every product version that a run closed."""
+        return self.ce_product.where(F.col("closed_in").isNotNull()).select("closed_in")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -220,7 +258,8 @@ class Warehouse:
         again after a stop gives its keys the same ids.
         """
         ids = self.runs.select(F.col("rn").alias(first_col), F.col("run_id").alias("_first_run_id"))
-        return surrogate_keys(rows.join(ids, first_col), order_by, id_col, bucket_by=["_first_run_id"]).drop(
+        start = self._last_id(id_col)
+        return surrogate_keys(rows.join(ids, first_col), order_by, id_col, bucket_by=["_first_run_id"], start=start).drop(
             "_first_run_id"
         )
 
@@ -252,7 +291,7 @@ class Warehouse:
             .agg(F.min("first_rn").alias("first_rn"))
             .withColumn("supplier_rating", F.lit(None).cast("decimal(2,1)"))
         )
-        rows = firsts.unionByName(inferred)
+        rows = self._fresh(firsts.unionByName(inferred), "ce_supplier", ["supplier_name", "supplier_country"])
         keyed = self._keyed(rows, ["supplier_name", "supplier_country"], "supplier_id")
         return self._keep(
             keyed.join(self._run_ts(), F.col("first_rn") == F.col("rn")).select(
@@ -271,7 +310,7 @@ class Warehouse:
 
     @cached_property
     def ce_geo(self) -> DataFrame:
-        places = self._first_seen(self._inserts(), ["country", "city"])
+        places = self._fresh(self._first_seen(self._inserts(), ["country", "city"]), "ce_geo", ["country", "city"])
         keyed = self._keyed(places, ["country", "city"], "geo_id")
         return self._keep(
             keyed.join(self._run_ts(), F.col("first_rn") == F.col("rn")).select(
@@ -282,7 +321,7 @@ class Warehouse:
     @cached_property
     def ce_buyer(self) -> DataFrame:
         buyers = self._first_seen(self._inserts().withColumn("buyer_src_id", key_text("buyer_src_id")), ["buyer_src_id"])
-        keyed = self._keyed(buyers, ["buyer_src_id"], "buyer_id")
+        keyed = self._keyed(self._fresh(buyers, "ce_buyer", ["buyer_src_id"]), ["buyer_src_id"], "buyer_id")
         return self._keep(
             keyed.join(self._run_ts(), F.col("first_rn") == F.col("rn")).select(
                 "buyer_id",
@@ -299,7 +338,7 @@ class Warehouse:
         branches = self._first_seen(
             self._inserts().withColumn("branch_src_id", key_text("branch_src_id")), ["branch_src_id"]
         )
-        keyed = self._keyed(branches, ["branch_src_id"], "branch_id")
+        keyed = self._keyed(self._fresh(branches, "ce_branch", ["branch_src_id"]), ["branch_src_id"], "branch_id")
         last = self.runs.where(F.col("rn") == self.last_core_run()).select(F.col("run_ts").alias("last_updated"))
         return self._keep(
             keyed.join(self._run_ts(), F.col("first_rn") == F.col("rn"))
@@ -317,13 +356,13 @@ class Warehouse:
 
     @cached_property
     def ce_time(self) -> DataFrame:
-        dates = self._first_seen(self.sale_events, ["order_dt"])
-        keyed = self._keyed(dates, ["order_dt"], "time_id")
-        parts = date_parts("order_dt")
+        dates = self._first_seen(self.sale_events, ["order_dt"]).withColumnRenamed("order_dt", "order_date")
+        keyed = self._keyed(self._fresh(dates, "ce_time", ["order_date"]), ["order_date"], "time_id")
+        parts = date_parts("order_date")
         return self._keep(
             keyed.join(self._run_ts(), F.col("first_rn") == F.col("rn")).select(
                 "time_id",
-                F.col("order_dt").alias("order_date"),
+                "order_date",
                 *[v.alias(k) for k, v in parts.items()],
                 F.col("run_ts").alias("insert_dt"),
                 "first_rn",
@@ -338,16 +377,20 @@ class Warehouse:
         key = F.struct("order_dt", "order_src_id", "source_entity", *PRODUCT_TRACKED)
         # Pre-aggregate per product and run, so a hot product never brings more
         # than one row per run into the ordered window below.
-        per_run = ev.groupBy("product_src_id", "rn").agg(F.max(key).alias("_best"))
+        per_run = ev.groupBy("product_src_id", "rn").agg(F.max(key).alias("_best")).withColumn("_versions", F.lit(0))
+        earlier = self._earlier_candidates(per_run)
+        if earlier is not None:
+            per_run = per_run.unionByName(earlier)
         upto = Window.partitionBy("product_src_id").orderBy("rn").rowsBetween(Window.unboundedPreceding, 0)
         cand = per_run.withColumn("_cand", F.max("_best").over(upto)).select(
-            "product_src_id", "rn", *[F.col(f"_cand.{c}").alias(c) for c in PRODUCT_TRACKED]
+            "product_src_id", "rn", "_best", "_versions", *[F.col(f"_cand.{c}").alias(c) for c in PRODUCT_TRACKED]
         )
         w = Window.partitionBy("product_src_id").orderBy("rn")
         prev = F.lag(F.struct(*PRODUCT_TRACKED)).over(w)
         opened = prev.isNull() | ~prev.eqNullSafe(F.struct(*PRODUCT_TRACKED))
         return materialize(
-            cand.withColumn("_open", opened.cast("int")).withColumn(
+            # Run 0 stands for the versions a product had before, of which the last is open.
+            cand.withColumn("_open", F.when(F.col("rn") == 0, F.col("_versions")).otherwise(opened.cast("int"))).withColumn(
                 "version_no", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
             )
         )
@@ -355,14 +398,15 @@ class Warehouse:
     @cached_property
     def product_versions_raw(self) -> DataFrame:
         runs = self.runs.select("rn", "run_date")
-        cand = self.product_candidates.where("_open = 1").join(runs, "rn")
-        return versions_from_candidates(cand, "product_src_id", "rn", "run_date", PRODUCT_TRACKED)
+        cand = self.product_candidates.where("_open = 1").withColumnRenamed("version_no", "_no").join(runs, "rn")
+        versions = versions_from_candidates(cand, "product_src_id", "rn", "run_date", PRODUCT_TRACKED)
+        return versions.withColumn("version_no", F.col("_no")).drop("_no", "_best", "_versions")
 
     @cached_property
     def ce_product(self) -> DataFrame:
         """Every product version with its surrogate key and supplier key."""
         v = self._keyed(self.product_versions_raw, ["product_src_id"], "product_id", first_col="rn")
-        v = lookup_key(v, self.ce_supplier, [("supplier_name", "supplier_name"), ("supplier_country", "supplier_country")], "supplier_id")
+        v = lookup_key(v, self._members("ce_supplier"), [("supplier_name", "supplier_name"), ("supplier_country", "supplier_country")], "supplier_id")
         return self._keep(
             v.join(self._run_ts(), "rn").select(
                 "product_id",
@@ -390,24 +434,25 @@ class Warehouse:
         order = F.struct("rn", F.when(F.col("source_entity") == "LOCAL", 0).otherwise(1))
         payload = F.struct(*[c for c in ev.columns if c not in ("order_src_id", "order_dt")])
         picked = ev.groupBy("order_src_id", "order_dt").agg(F.min_by(payload, order).alias("_p"))
-        return picked.select("order_src_id", "order_dt", "_p.*")
+        rows = picked.select(F.col("order_src_id").cast("bigint").alias("order_id"), "order_src_id", "order_dt", "_p.*")
+        return self._fresh(rows, "ce_fact_sales", ["order_id", "order_dt"])
 
     @cached_property
     def ce_fact(self) -> DataFrame:
         f = self.fact_rows.withColumn("product_src_id", key_text("product_src_id"))
         f = f.withColumn("buyer_src_id", key_text("buyer_src_id")).withColumn("branch_src_id", key_text("branch_src_id"))
         version_map = self.product_candidates.select("product_src_id", "rn", "version_no").join(
-            self.ce_product.select("product_src_id", "version_no", "product_id"), ["product_src_id", "version_no"]
+            self._members("ce_product_scd2").select("product_src_id", "version_no", "product_id"), ["product_src_id", "version_no"]
         )
         f = f.join(version_map, ["product_src_id", "rn"], "left").withColumn(
             "product_id", fallback_key("product_id", UNKNOWN_MEMBER_ID)
         )
         miss = UNKNOWN_MEMBER_ID
-        f = lookup_key(f, self.ce_supplier, [("supplier_name", "supplier_name"), ("supplier_country", "supplier_country")], "supplier_id", fallback=miss)
-        f = lookup_key(f, self.ce_buyer, [("buyer_src_id", "buyer_src_id")], "buyer_id", fallback=miss)
-        f = lookup_key(f, self.ce_branch, [("branch_src_id", "branch_src_id")], "branch_id", fallback=miss)
-        f = lookup_key(f, self.ce_geo, [("country", "country"), ("city", "city")], "geo_id", fallback=miss)
-        f = lookup_key(f, self.ce_time, [("order_dt", "order_date")], "time_id", fallback=miss)
+        f = lookup_key(f, self._members("ce_supplier"), [("supplier_name", "supplier_name"), ("supplier_country", "supplier_country")], "supplier_id", fallback=miss)
+        f = lookup_key(f, self._members("ce_buyer"), [("buyer_src_id", "buyer_src_id")], "buyer_id", fallback=miss)
+        f = lookup_key(f, self._members("ce_branch"), [("branch_src_id", "branch_src_id")], "branch_id", fallback=miss)
+        f = lookup_key(f, self._members("ce_geo"), [("country", "country"), ("city", "city")], "geo_id", fallback=miss)
+        f = lookup_key(f, self._members("ce_time"), [("order_dt", "order_date")], "time_id", fallback=miss)
         out = f.select(
             fact_row_id("order_src_id", "order_dt").alias("transaction_id"),
             F.col("order_src_id").cast("bigint").alias("order_id"),
@@ -558,7 +603,7 @@ class Warehouse:
         counts["dim_geo"] = per_run(self.ce_geo.withColumnRenamed("first_rn", "rn"), one)
         counts["dim_buyer"] = per_run(self.ce_buyer.withColumnRenamed("first_rn", "rn"), one)
         opened = self.ce_product.groupBy(F.col("open_rn").alias("rn")).agg(one.alias("i"))
-        closed = self.ce_product.where(F.col("closed_in").isNotNull()).groupBy(F.col("closed_in").alias("rn")).agg(one.alias("u"))
+        closed = self._closings().groupBy(F.col("closed_in").alias("rn")).agg(one.alias("u"))
         counts["dim_product_scd2"] = opened.join(closed, "rn", "full_outer")
         new_branches = self.ce_branch.groupBy(F.col("first_rn").alias("rn")).agg(one.alias("i"))
         upto_before = Window.orderBy("rn").rowsBetween(Window.unboundedPreceding, -1)
@@ -566,7 +611,7 @@ class Warehouse:
             runs.select("rn")
             .join(new_branches, "rn", "left")
             .na.fill(0)
-            .withColumn("u", F.coalesce(F.sum("i").over(upto_before), F.lit(0)))
+            .withColumn("u", F.coalesce(F.sum("i").over(upto_before), F.lit(0)) + F.lit(self.branches_before))
         )
         counts["dim_time"] = per_run(self.ce_time.withColumnRenamed("first_rn", "rn"), one)
         counts["quarter_ranges_core"] = self._new_quarters(self.sale_events)
@@ -578,7 +623,8 @@ class Warehouse:
         counts["mart_dim_product"] = opened.withColumn("u", F.lit(0))
         counts["mart_dim_time"] = counts["dim_time"]
         counts["quarter_ranges_mart"] = self._new_quarters(self.ce_fact)
-        counts["fact_sales_mart"] = counts["full_load"]
+        corrected = F.when(F.col("rn") == 1, F.lit(self.mart_corrections)).otherwise(F.lit(0))
+        counts["fact_sales_mart"] = runs.select("rn").join(counts["full_load"], "rn", "left").na.fill(0).withColumn("u", corrected)
 
         parts = []
         lfail, gfail = self.local.first_failure, self.glob.first_failure
@@ -622,16 +668,18 @@ class Warehouse:
         """Quarters added per run to a range spanning every date seen so far."""
         per_run = dated.groupBy("rn").agg(F.min("order_dt").alias("lo"), F.max("order_dt").alias("hi"))
         upto = Window.orderBy("rn").rowsBetween(Window.unboundedPreceding, 0)
+        first, last = (F.lit(day).cast("date") for day in self.quarters_before or (None, None))
         spans = self.runs.select("rn").join(per_run, "rn", "left").select(
             "rn",
-            F.min("lo").over(upto).alias("lo"),
-            F.max("hi").over(upto).alias("hi"),
-        )
-        n = F.coalesce(
-            (F.months_between(quarter_start("hi"), quarter_start("lo")) / 3 + 1).cast("bigint"), F.lit(0).cast("bigint")
+            F.least(F.min("lo").over(upto), first).alias("lo"),
+            F.greatest(F.max("hi").over(upto), last).alias("hi"),
         )
+
+        def quarters(lo: Column, hi: Column) -> Column:
+            return F.coalesce((F.months_between(quarter_start(hi), quarter_start(lo)) / 3 + 1).cast("bigint"), F.lit(0).cast("bigint"))
+
         w = Window.orderBy("rn")
-        return spans.withColumn("_n", n).select(
-            "rn", (F.col("_n") - F.coalesce(F.lag("_n").over(w), F.lit(0))).alias("i"), F.lit(0).alias("u")
+        return spans.withColumn("_n", quarters(F.col("lo"), F.col("hi"))).select(
+            "rn", (F.col("_n") - F.coalesce(F.lag("_n").over(w), quarters(first, last))).alias("i"), F.lit(0).alias("u")
         )
 
