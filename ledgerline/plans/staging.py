@@ -52,6 +52,8 @@ class FeedReplay:
     start_mark = None
     #: The column of an event that holds the values its clean row was inserted with.
     clean_source = "first"
+    #: Whether the latest of several different rows for one order id counts, instead of failing the run.
+    latest_wins = False
 
     def __init__(self, rows: DataFrame, runs: DataFrame, spec: FeedSpec, materialize, keep=None):
         self.spec = spec
@@ -105,12 +107,11 @@ class FeedReplay:
         ``collect_set`` is aggregated partially on each task, so a hot group of
         identical copies shrinks to one element before the shuffle.
         """
-        others = [c for c in self.cols if c != "order_src_id"]
-        sets = (
-            self.kept_lines()
-            .groupBy("rn", "run_ts", "run_date", "order_src_id")
-            .agg(F.collect_set(F.struct(*others)).alias("rows"))
-        )
+        values = F.struct(*(c for c in self.cols if c != "order_src_id"))
+        rows = F.collect_set(values)
+        if self.latest_wins:
+            rows = F.array(F.max_by(values, F.struct("received_at", "file_name", "line_no")))
+        sets = self.kept_lines().groupBy("rn", "run_ts", "run_date", "order_src_id").agg(rows.alias("rows"))
         return self._materialize(sets)
 
     @cached_property

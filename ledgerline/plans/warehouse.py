@@ -112,11 +112,14 @@ def quarter_ranges(dates: DataFrame, date_col: str, prefix: str, pattern: str) -
 class Warehouse:
     """Every warehouse table after a schedule of runs over the two feeds."""
 
-    def __init__(self, spark: SparkSession, local_rows: DataFrame, global_rows: DataFrame, runs: DataFrame):
+    def __init__(
+        self, spark: SparkSession, local_rows: DataFrame, global_rows: DataFrame, runs: DataFrame, latest_wins: bool = False
+    ):
         self.spark = spark
         self.runs = ordered_runs(runs).persist(StorageLevel.MEMORY_AND_DISK)
         self.local = self._replay(local_rows, LOCAL)
         self.glob = self._replay(global_rows, GLOBAL)
+        self.local.latest_wins = self.glob.latest_wins = latest_wins
 
     # -- what was loaded before the first run: nothing; a load over stored tables overrides these --
     #: Branches whose last update a run renews, and mart facts that the first run corrects.
