@@ -14,10 +14,11 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import kept_by_worker
@@ -29,8 +30,8 @@ SCRIPT_STARTS = (0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x10A0, 0x1100
 SCRIPT_SHARE = 0.01
 #: Log-likelihood that a switch to another language costs: about what two clear words bring.
 SWITCH = 12.0
-#: Most frequent triples of each language that a model keeps.
-TRIPLES = 20_000
+#: Triples are told apart by a hash of this many values, so a model's size has a bound though it drops none.
+TRIPLE_HASHES = 1 << 20
 #: Distinct words whose scores a worker remembers before it starts afresh.
 REMEMBERED = 700_000
 UNKNOWN = "und"
@@ -46,9 +47,10 @@ def letters_of(token: str) -> str:
     return token.lower() if token.isalpha() else "".join(filter(str.isalpha, token)).lower()
 
 
-def triples(word: str) -> list[str]:
+def triples(word: str) -> list[int]:
+    """Hashes of the word's letter triples, its ends included."""
     padded = f" {word} "
-    return [padded[at : at + 3] for at in range(len(padded) - 2)]
+    return [crc32(padded[at : at + 3].encode()) % TRIPLE_HASHES for at in range(len(padded) - 2)]
 
 
 @dataclass
@@ -56,7 +58,7 @@ class LanguageModel:
     """Log-likelihoods of triples (a row each; the last is for unknown ones) and of scripts, by language."""
 
     languages: list[str]
-    row_of: dict[str, int]
+    row_of: dict[int, int]
     likelihood: np.ndarray
     scripts: np.ndarray
     known: dict[str, int] = field(default_factory=dict)
@@ -125,15 +127,20 @@ def best_labels(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH)
     return labels
 
 
-def fit_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", texts_each: int = 4000) -> LanguageModel | None:
-    """Learn a model from about ``texts_each`` texts of every language, chosen by a hash of the text.
+def fit_languages(
+    labelled: DataFrame, text_column: str = "text", language_column: str = "lang", texts_each: int = 4000, most_languages: int = 250
+) -> LanguageModel | None:
+    """Learn a model from about ``texts_each`` texts of every language, chosen row by row, so that copies leave room for others.
 
-    Rows without a text or language teach nothing; None without any rows.
+    Of more than ``most_languages`` different values, as stray ones in a
+    language column are, the most frequent are learnt.  Rows without a text or
+    language teach nothing; None without any rows.
     """
-    labelled = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    share = labelled.groupBy("lang").agg((F.lit(texts_each) / F.count("*")).alias("share"))
+    labelled = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang"), F.rand(0).alias("chance"))
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
+    share = labelled.groupBy("lang").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang").limit(most_languages)
     # Written, so that its size is known and the texts are not shuffled to meet it.
-    chosen = labelled.join(materialize(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    chosen = labelled.join(materialize(share), "lang").where(F.col("chance") * F.col("texts") < texts_each)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = {}
@@ -146,27 +153,27 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
                 if word := letters_of(token):
                     for gram in triples(word):
                         found[gram] += times
-                    found[f"script {script(word[0])}"] += times * len(word)
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "gram": list(found), "times": list(found.values())})
+                    # Scripts are counted beside the triples, below zero.
+                    found[-1 - script(word[0])] += times * len(word)
+            columns = [pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.int32()), pa.array(list(found.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "times"])
 
-    grams = chosen.select("text", "lang").mapInArrow(count, "lang string, gram string, times long")
+    grams = chosen.select("text", "lang").mapInArrow(count, "lang string, gram int, times long")
     totals = grams.groupBy("lang", "gram").agg(F.sum("times").alias("times"))
-    # Bounded: the most frequent triples of each language, and its scripts.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("gram").startswith("script ").desc(), F.desc("times"), "gram"))
-    counts: dict[str, dict[str, int]] = {}
-    for row in totals.withColumn("place", place).where(F.col("place") <= TRIPLES).collect():
-        counts.setdefault(row.lang, {})[row.gram] = row.times
+    counts: dict[str, dict[int, int]] = {}
+    for lang, gram, times in totals.toLocalIterator():
+        counts.setdefault(lang, {})[gram] = times
     return _model(counts)
 
 
-def _model(counts: dict[str, dict[str, int]]) -> LanguageModel | None:
+def _model(counts: dict[str, dict[int, int]]) -> LanguageModel | None:
     if not counts:
         return None
     languages = sorted(counts)
-    grams = sorted({gram for found in counts.values() for gram in found if not gram.startswith("script ")})
-    table = np.array([[counts[lang].get(gram, 0) for lang in languages] for gram in [*grams, ""]], dtype=np.float64)
+    grams = sorted({gram for found in counts.values() for gram in found if gram >= 0})
+    table = np.array([[counts[lang].get(gram, 0) for lang in languages] for gram in [*grams, None]], dtype=np.float64)
     likelihood = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
-    written = np.array([[counts[lang].get(f"script {number}", 0) for lang in languages] for number in range(len(SCRIPT_STARTS) + 1)], dtype=np.float64)
+    written = np.array([[counts[lang].get(-1 - number, 0) for lang in languages] for number in range(len(SCRIPT_STARTS) + 1)], dtype=np.float64)
     candidate = written / np.maximum(written.sum(axis=0), 1) >= SCRIPT_SHARE
     # A script that no language is written in leaves all of them.
     scripts = np.where(candidate | ~candidate.any(axis=1, keepdims=True), 0.0, -1000.0)
