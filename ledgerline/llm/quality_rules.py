@@ -92,6 +92,14 @@ def proven_cutoffs(good: DataFrame, rules: tuple[Rule, ...], false_rejection: fl
     return strictest.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
 
+def _unused(name: str, columns: list[str]) -> str:
+    """The name, lengthened until no column has it."""
+    taken = {column.lower() for column in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def judge(
     measured: DataFrame,
     labels: DataFrame,
@@ -107,15 +115,19 @@ def judge(
     ``labels`` has 1 for good documents; a document with several labels counts
     as good if all are 1.  A null stratum is a stratum of its own.  Without
     enough labels nothing is proven and nothing rejected.  Null ids are judged
-    like others but match no label.
+    like others but match no label.  All columns stay, whatever their names; only
+    an older ``rejected_by`` is replaced.
     """
-    measured = measured.withColumn("stratum", F.coalesce(F.col(stratum_column).cast("string"), F.lit("")))
+    columns = [name for name in measured.columns if name.lower() != "rejected_by"]
+    stratum, cutoffs_name = (_unused(name, columns) for name in ("stratum", "cutoffs"))
+    measured = measured.select(*columns, F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias(stratum))
     good = labels.groupBy(F.col(id_column).alias("good_id")).agg(F.min(label_column).alias("good")).where("good = 1")
     holdout = measured.join(good, measured[id_column] == good["good_id"], "left_semi")
     # Written, so that its size is known and the join below broadcasts it while it is small.
-    cutoffs = materialize(proven_cutoffs(holdout, rules, false_rejection, error))
+    stratified = holdout if stratum == "stratum" else holdout.drop("stratum").withColumnRenamed(stratum, "stratum")
+    cutoffs = materialize(proven_cutoffs(stratified, rules, false_rejection, error)).toDF(stratum, cutoffs_name)
     broken = F.array_compact(
-        F.array(*(F.when(F.expr(rule.measure) > F.col("cutoffs")[rule.name], F.lit(rule.name)) for rule in rules))
+        F.array(*(F.when(F.expr(rule.measure) > F.col(cutoffs_name)[rule.name], F.lit(rule.name)) for rule in rules))
     )
-    joined = measured.join(cutoffs, "stratum", "left")
-    return joined.withColumn("rejected_by", F.coalesce(broken, F.array().cast("array<string>"))).drop("stratum", "cutoffs")
+    joined = measured.join(cutoffs, stratum, "left")
+    return joined.select(*columns, F.coalesce(broken, F.array().cast("array<string>")).alias("rejected_by"))
