@@ -31,13 +31,18 @@ WINDOW = 20
 #: Bits a character of a window must carry, by what the string is made of (20 different characters carry 4.3).
 #: Words reach 3.6, so strings of letters alone need more than strings in which digits take part.
 ENTROPY = ((re.compile(r"[0-9]+"), 9.0), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0), (re.compile(r"[^0-9]+"), 4.1), (re.compile(r".+"), 3.7))
-#: Random-looking strings that are no secrets: UUIDs, dates and times, placeholders.
+#: Random-looking strings that are no secrets: UUIDs, dates and times.
 ALLOWED = re.compile(
-    r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z|EXAMPLE|example|xxxx|XXXX"
+    r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z"
     r"|\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T_-]?[0-9]{2}(?:[:_-]?[0-9]{2}){1,2}(?:[.]?[0-9]{1,9})?(?:Z|[+-][0-9:]{2,6})?)?\Z"
 )
+#: A part of a string that says it is a placeholder; what is beside it may be a secret all the same.
+PLACEHOLDER = re.compile(r"EXAMPLE|example|xxxx|XXXX")
+#: The secret key that public cloud documentation prints as its example.
+SAMPLE_KEY = re.compile(r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY")
 #: Paths and names of several parts are none either if each part is a word, with a short number at most.
 JOINT = re.compile(r"[/_=-]+")
+BETWEEN_JOINTS = re.compile(r"[^/_=-]+")
 PART = re.compile(r"[A-Za-z]*[0-9]{0,4}")
 SPAN = ArrayType(StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType()))
 #: c * log2(c) for every count a window can hold.
@@ -84,6 +89,14 @@ def _between(text: str, start: int, end: int, known: list[tuple[int, int, str]])
         start = max(start, known_end)
 
 
+def _placeholders(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
+    """The parts of a string that are placeholders."""
+    if not PLACEHOLDER.search(text, start, end):
+        return []
+    parts = [part for part in BETWEEN_JOINTS.finditer(text, start, end) if PLACEHOLDER.search(text, *part.span())]
+    return [(*part.span(), "") for part in [*SAMPLE_KEY.finditer(text, start, end), *parts]]
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every secret, in order; of a string that holds a known shape, only the rest can be random."""
     found = []
@@ -97,7 +110,8 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
             for match in shape.finditer(text, *long.span())
             if match.end() - match.start() >= LEAST_LENGTH[kind]
         ]
-        if within := known + [one for one in found if one[0] < long.end() and one[1] > long.start()]:
+        within = known + [one for one in found if one[0] < long.end() and one[1] > long.start()]
+        if within := within + _placeholders(text, *long.span()):
             known += [(*piece, "random") for piece in _between(text, *long.span(), within) if is_random(text[slice(*piece)])]
         elif is_random(long[0]):
             known = [(*long.span(), "random")]
