@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm.batches import map_texts
 from ledgerline.session import materialize
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+#: A tag that is never closed ends at the next one and is text.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL)
 CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: Containers nested deeper than this belong to the one at this depth, as where no element is ever closed.
+DEEPEST = 200
 #: Their content is no markup and never text.
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg"}
 CONTAINERS = {"article", "main", "section", "div", "body", "td"}
@@ -69,7 +72,9 @@ class Page:
         stack: list[tuple[str, tuple[str, ...], bool, tuple[int, ...]]] = [("", (), False, ())]
         text: list[str] = []
         linked = links = at = 0
-        while tag := TAG.search(html, at):
+        # Without this end, every sign that opens a tag would be followed to the end of a page that closes none.
+        last = html.rfind(">") + 1
+        while tag := TAG.search(html, at, last):
             if tag.start() > at:
                 text.append(html[at : tag.start()])
                 linked += links and tag.start() - at
@@ -112,9 +117,10 @@ class Page:
         names = _names(attributes)
         # A header inside the article holds its title.
         around = around or name in AROUND or name == "header" and not any(one[0] in ("article", "main") for one in stack)
-        if name in CONTAINERS:
+        deep = len(stack) > DEEPEST
+        if name in CONTAINERS and not deep:
             paths = (*paths, ">".join([*paths[-1:], ".".join([name, *sorted(names)])]))
-        if name != "body" and not around:
+        if name != "body" and not around and not deep:
             part_names = names & AROUND_NAMES and _names(attributes, ABOUT_PAGE) & AROUND_NAMES
             weight = 3 if name == "article" else 2 if name == "main" or name in CONTAINERS and names & MAIN_NAMES and not part_names else 0
             if part_names or weight:
@@ -188,6 +194,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     Blocks are joined in page order by a line feed, white space within them is
     one space.  A null or empty page has an empty text.  Pages without a host
     vote together.  Every row gives one row, repeated rows and null ids included.
+    Very long pages and broken markup are read whole, in time that grows with
+    their length.
     """
     id_type = pages.schema[id_column].dataType.simpleString()
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^[^:/?#]*://(?:[^/?#]*@)?([^/?#:]*)", 1))
