@@ -73,7 +73,8 @@ def write_archives(
         "\r\n",
         F.lit("WARC/1.1"),
         F.when(revisit, F.lit("WARC-Type: revisit")).otherwise(F.lit("WARC-Type: response")),
-        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce("id", F.lit("")), F.lit(">")),
+        # Every record has an id of its own, also where its page has none.
+        F.concat(F.lit("WARC-Record-ID: <urn:"), F.coalesce(F.concat(F.lit("page:"), "id"), F.concat(F.lit("uuid:"), F.uuid())), F.lit(">")),
         F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), "url"),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
@@ -107,7 +108,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives in ``path``: ``id``, ``url``, ``record_type``, ``refers_to``, ``digest``, ``payload_bytes``.
 
     Digest and length of a response are measured on what the archive holds; a
-    revisit has those of the response it refers to.
+    revisit has those of the response it refers to, and a null length if no
+    archive in ``path`` holds that response.
     """
     schema = "id string, url string, record_type string, refers_to string, digest string, payload_bytes long"
 
@@ -138,12 +140,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.col("digest").alias("full_digest"), F.col("id").alias("original")
     ).agg(F.first("payload_bytes").alias("full_bytes"))
     revisits = records.where("record_type = 'revisit'").join(
-        responses, (F.col("digest") == F.col("full_digest")) & (F.col("refers_to") == F.col("original"))
+        responses, (F.col("digest") == F.col("full_digest")) & (F.col("refers_to") == F.col("original")), "left"
     )
     columns = ["id", "url", "record_type", "refers_to", "digest"]
     return records.where("record_type = 'response'").unionByName(revisits.select(*columns, F.col("full_bytes").alias("payload_bytes")))
 
 
 def _page(uri: str | None) -> str | None:
-    """The page id in a record's URI."""
-    return (uri or "").removeprefix("<urn:page:").removesuffix(">") or None
+    """The page id in a record's URI; None if it names no page."""
+    return uri.removeprefix("<urn:page:").removesuffix(">") if uri and uri.startswith("<urn:page:") else None

@@ -61,3 +61,8 @@ def test_judging_keeps_every_row(spark, odd_documents):
     assert judged.count() == odd_documents.count()
     assert judged.where(F.size("rejected_by") > 0).count() == 0
     assert judge(measured.limit(0), none).collect() == []
+    # Columns with the names that judging uses itself stay as they are.
+    clashing = measured.withColumns({"stratum": F.lit("own"), "cutoffs": F.lit(7), "rejected_by": F.lit("old")})
+    good = measured.select("doc_id", F.lit(1).alias("quality"))
+    found = judge(clashing, good).select("stratum", "cutoffs", "rejected_by").distinct().collect()
+    assert [tuple(row) for row in found] == [("own", 7, [])]

@@ -1,7 +1,9 @@
 """Web archives by round trip, and main text of made-up pages."""
 
 import base64
+import gzip
 import hashlib
+import time
 
 import pytest
 
@@ -87,6 +89,26 @@ def test_names_of_a_layout_do_not_hide_the_article(html):
     assert page.text(page.best()) == STORY.strip()
 
 
+@pytest.mark.parametrize("broken", ["<div ", "<a href='", "<!x ", "<div>", "<article class=ad>", '<a b="c" ', "<p"])
+def test_broken_markup_takes_no_longer_than_its_length(broken):
+    started = time.perf_counter()
+    for page in (Page(broken * 20_000), Page(f"<p>{STORY}</p>{broken * 20_000}<p>end</p>")):
+        page.text(page.best())
+    assert time.perf_counter() - started < 10
+
+
+def test_revisits_without_their_response_are_read(spark, tmp_path):
+    write_archives(spark.createDataFrame(PAGES[:3], "page_id long, url string, html string").repartition(3, "page_id"), f"{tmp_path}/warc")
+    files = [str(file) for file in (tmp_path / "warc").glob("part-*") if b"WARC-Type: revisit" in gzip.decompress(file.read_bytes())]
+    (tmp_path / "some").mkdir()
+    for file in files:
+        records = gzip.decompress(open(file, "rb").read()).split(b"\r\n\r\nWARC/1.1")
+        kept = [record.removeprefix(b"WARC/1.1") for record in records if b"WARC-Type: revisit" in record]
+        (tmp_path / "some" / file.rpartition("/")[2]).write_bytes(gzip.compress(b"".join(b"WARC/1.1" + record.rstrip() + b"\r\n\r\n\r\n\r\n" for record in kept)))
+    found = read_archives(spark, f"{tmp_path}/some").collect()
+    assert {(row.id, row.refers_to, row.payload_bytes) for row in found} == {("5", "2", None), ("9", "2", None)}
+
+
 def test_a_host_agrees_on_one_container(spark):
     usual = "<div class=story><p>Story number {0} tells a lot about things.</div><div class=more><p>{1}</div>"
     rows = [(n, "http://h.example/", usual.format(n, "More.")) for n in range(5)]
