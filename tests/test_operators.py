@@ -10,7 +10,7 @@ from ledgerline.functions.calendar import date_parts, quarter_start
 from ledgerline.functions.keys import composite_key, fact_row_id
 from ledgerline.functions.text import normalise_text
 from ledgerline.operators.keys import surrogate_keys
-from ledgerline.operators.lookup import distinct_on_key, lookup_key
+from ledgerline.operators.lookup import distinct_on_key, first_on_key, lookup_key
 from ledgerline.operators.merge import (
     ACTION,
     DuplicateKeyError,
@@ -189,3 +189,8 @@ def test_orphan_keys_reports_missing_parents_only(spark):
     pairs = [("fact", "a_id", "dim_a", "a_id"), ("fact", "b_id", "dim_b", "b_id")]
     got = sorted(tuple(r) for r in orphan_keys(tables, pairs).collect())
     assert got == [("fact", "a_id", -1, 1), ("fact", "b_id", 12, 1)]
+
+
+def test_first_on_key_keeps_the_least_turn_and_rows_with_null_keys(spark):
+    rows = spark.createDataFrame([(1, 4, "late"), (1, 2, "early"), (2, 9, "only"), (None, 1, "no key")], "k int, turn int, v string")
+    assert {r["v"] for r in first_on_key(rows, ["k"], F.col("turn"), lambda df: df).collect()} == {"early", "only", "no key"}

@@ -107,3 +107,10 @@ def test_empty_feeds(spark):
     from ledgerline.plans.warehouse import quarter_ranges
 
     assert quarter_ranges(wh.core_fact(), "order_dt", "x_", "yyyyMM").count() == 0
+
+
+def test_planner_knows_that_files_and_marks_are_small(spark, small_dir):
+    """Else it shuffles the whole feed to find the run of each row."""
+    feed = Warehouse.from_folder(spark, small_dir).local
+    for table in (feed.file_runs, feed.marks):
+        assert int(str(table.select("rn")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000
