@@ -101,13 +101,16 @@ def dim_time(sales: DataFrame, clock: Column) -> DataFrame:
 
 def latest_sale_per_product(sales: DataFrame) -> DataFrame:
     """Per product id (as text), the sale with the greatest (order_dt, order_src_id, source_entity)."""
-    best = F.max(
-        F.struct("order_dt", "order_src_id", "source_entity", "product_category", "supplier_name", "supplier_country")
-    )
+    tracked = ["product_category", "supplier_name", "supplier_country"]
+    # Date, order id and source in one number of the same order: each task then keeps a number for
+    # the few attributes that a product was sold with, and need not sort its sales.
+    order = F.col("order_src_id").cast("long") + F.lit(2**31)
+    at = F.unix_date("order_dt") * F.lit(2**33) + order * 2 + (F.col("source_entity") == "LOCAL").cast("long")
+    sold = sales.withColumn("product_src_id", key_text("product_src_id")).groupBy("product_src_id", *tracked)
     return (
-        sales.withColumn("product_src_id", key_text("product_src_id"))
+        sold.agg(F.max(at).alias("_at"))
         .groupBy("product_src_id")
-        .agg(best.alias("_b"))
+        .agg(F.max(F.struct("_at", *tracked)).alias("_b"))
         .select("product_src_id", "_b.product_category", "_b.supplier_name", "_b.supplier_country")
     )
 

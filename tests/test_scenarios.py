@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.plans.first_load import latest_sale_per_product
 from ledgerline.plans.warehouse import Warehouse
 
 T = dt.datetime
@@ -114,3 +115,21 @@ def test_planner_knows_that_files_and_marks_are_small(spark, small_dir):
     feed = Warehouse.from_folder(spark, small_dir).local
     for table in (feed.file_runs, feed.marks):
         assert int(str(table.select("rn")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000
+
+
+def test_latest_of_two_rows_in_one_run_counts_where_corrections_may_land_together(spark):
+    file, at = "local_sales_20230331_s000.csv", T(2023, 3, 31, 1)
+    rows = [_local(1, D(2023, 3, 30), "20.00", file, 2, at), _local(1, D(2023, 3, 30), "25.00", file, 3, at)]
+    runs = spark.createDataFrame(RUNS, "run_id long, run_ts timestamp_ntz, triggered_by string")
+    load = Warehouse(spark, spark.createDataFrame(rows, LOCAL_SCHEMA), spark.createDataFrame([], GLOBAL_SCHEMA), runs, latest_wins=True)
+    assert [row["revenue"] for row in load.staged("LOCAL").collect()] == [M("25.00")]
+
+
+def test_latest_sale_per_product_is_found_without_sorting_all_sales(spark):
+    sales = spark.createDataFrame(
+        [(5, D(2023, 1, 1), "LOCAL", 7, "Old", "Acme", "USA"), (-2, D(2023, 1, 2), "GLOBAL", 7, "Mid", "Acme", "USA"), (-2, D(2023, 1, 2), "LOCAL", 7, "New", "Acme", "USA")],
+        "order_src_id int, order_dt date, source_entity string, product_src_id int, product_category string, supplier_name string, supplier_country string",
+    )
+    latest = latest_sale_per_product(sales)
+    assert [row["product_category"] for row in latest.collect()] == ["New"]
+    assert "HashAggregate" in latest._jdf.queryExecution().executedPlan().toString()
