@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions.calendar import date_parts
 from ledgerline.functions.keys import composite_key, fact_row_id, key_text
 from ledgerline.operators.keys import surrogate_keys
-from ledgerline.operators.lookup import lookup_key
+from ledgerline.operators.lookup import first_on_key, lookup_key
 from ledgerline.operators.scd import inferred_members
 from ledgerline.schemas import NOT_AVAILABLE, OPEN_END, UNKNOWN, UNKNOWN_MEMBER_ID
+from ledgerline.session import materialize
 
 
 def conformed_sales(clean_local: DataFrame, clean_global: DataFrame) -> DataFrame:
@@ -161,10 +162,7 @@ def fact_sales_core(
 ) -> DataFrame:
     """One fact per (order id, order date), LOCAL first; six keys, -1 when a lookup misses."""
     rank = F.when(F.col("source_entity") == "LOCAL", 0).otherwise(1)
-    payload = F.struct(*[c for c in sales.columns if c not in ("order_src_id", "order_dt")])
-    f = sales.groupBy("order_src_id", "order_dt").agg(F.min_by(payload, rank).alias("_p")).select(
-        "order_src_id", "order_dt", "_p.*"
-    )
+    f = first_on_key(sales, ["order_src_id", "order_dt"], rank, materialize)
     f = f.withColumns(
         {
             "product_src_id": key_text("product_src_id"),
@@ -174,12 +172,13 @@ def fact_sales_core(
     )
     miss = UNKNOWN_MEMBER_ID
     open_versions = products.where(F.col("is_active") == "Y")
-    f = lookup_key(f, open_versions, [("product_src_id", "product_src_id")], "product_id", fallback=miss)
-    f = lookup_key(f, suppliers, [("supplier_name", "supplier_name"), ("supplier_country", "supplier_country")], "supplier_id", fallback=miss)
-    f = lookup_key(f, buyers, [("buyer_src_id", "buyer_src_id")], "buyer_id", fallback=miss)
-    f = lookup_key(f, branches, [("branch_src_id", "branch_src_id")], "branch_id", fallback=miss)
+    # Small dimensions first: keys replace the texts before a large dimension makes the facts move.
     f = lookup_key(f, places, [("country", "country"), ("city", "city")], "geo_id", fallback=miss)
     f = lookup_key(f, dates, [("order_dt", "order_date")], "time_id", fallback=miss)
+    f = lookup_key(f, branches, [("branch_src_id", "branch_src_id")], "branch_id", fallback=miss)
+    f = lookup_key(f, suppliers, [("supplier_name", "supplier_name"), ("supplier_country", "supplier_country")], "supplier_id", fallback=miss)
+    f = lookup_key(f, open_versions, [("product_src_id", "product_src_id")], "product_id", fallback=miss)
+    f = lookup_key(f, buyers, [("buyer_src_id", "buyer_src_id")], "buyer_id", fallback=miss)
     return f.select(
         fact_row_id("order_src_id", "order_dt").alias("transaction_id"),
         F.col("order_src_id").cast("bigint").alias("order_id"),
