@@ -150,6 +150,11 @@ def dim_product_scd2(sales: DataFrame, suppliers: DataFrame, clock: Column) -> t
     return products, all_suppliers
 
 
+def source_turn() -> Column:
+    """Of a local and an international sale with one order id and date, the local one becomes the fact."""
+    return F.when(F.col("source_entity") == "LOCAL", 0).otherwise(1)
+
+
 def fact_sales_core(
     sales: DataFrame,
     products: DataFrame,
@@ -161,8 +166,7 @@ def fact_sales_core(
     clock: Column,
 ) -> DataFrame:
     """One fact per (order id, order date), LOCAL first; six keys, -1 when a lookup misses."""
-    rank = F.when(F.col("source_entity") == "LOCAL", 0).otherwise(1)
-    f = first_on_key(sales, ["order_src_id", "order_dt"], rank, materialize)
+    f = first_on_key(sales, ["order_src_id", "order_dt"], source_turn(), materialize)
     f = f.withColumns(
         {
             "product_src_id": key_text("product_src_id"),
