@@ -41,7 +41,7 @@ BLOCK = 2048
 #: Shingles of texts that a task keeps while it compares them (8 bytes each).
 HELD_SHINGLES = 5_000_000
 #: Distinct words whose hashes a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 #: Ids that may be sent to every executor (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
