@@ -13,6 +13,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 from pyspark import Broadcast, TaskContext
@@ -32,6 +33,11 @@ ROW_IDS = 100_000
 WORDS_PER_LINE = 500
 
 
+def _latin(word: str) -> bool:
+    """Whether a word has letters only, and none beyond those of western European languages."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0100")
+
+
 class WordIds(dict):
     """Packed ids of each text.
 
@@ -47,6 +53,9 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = not self._packed([" \n "])[0]
+        # Signs that are never part of the piece before them.
+        cut = self.tokenizer.pre_tokenizer
+        self.signs = "".join(sign for sign in punctuation if cut and len(cut.pre_tokenize_str("a" + sign)) > 1)
         # Tokens that end a word, where the vocabulary marks them.
         suffix = json.loads(spec)["model"].get("end_of_word_suffix")
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
@@ -57,15 +66,16 @@ class WordIds(dict):
         return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
 
     def _learn(self, words: set[str]) -> None:
-        """Add the ids of new words; a comma or full stop after a letter is a piece of its own, so the word before it serves again."""
-        ended = {word for word in words if word[-1:] in (",", ".") and word[:-1].isascii() and word[:-1].isalpha()}
-        plain = list((words - ended | {word[:-1] for word in ended} | {",", "."}).difference(self))
+        """Add the ids of new words; signs that end a word are pieces of their own, so the word before them serves again."""
+        ended = {word: stem for word in words if (stem := word.rstrip(self.signs)) != word and _latin(stem)}
+        parts = set(ended.values()).union(word[len(stem) :] for word, stem in ended.items())
+        plain = list(((words - ended.keys()) | parts).difference(self))
         if self.ends.any():
-            letters = [word for word in plain if word.isalpha() and max(word) < "\u0100"]
+            letters = list(filter(_latin, plain))
             self.update(self._lines(letters))
             plain = [word for word in plain if word not in self]
         self.update(zip(plain, self._packed(plain), strict=True))
-        self.update((word, self[word[:-1]] + self[word[-1]]) for word in ended)
+        self.update((word, self[stem] + self[word[len(stem) :]]) for word, stem in ended.items())
 
     def _lines(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Ids of words of Latin letters, encoded many to a line, which the library does faster than one by one."""

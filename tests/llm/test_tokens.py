@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import simple8b
 from ledgerline.llm.byte_pairs import byte_pairs
-from ledgerline.llm.id_files import read_id_files, write_id_files
+from ledgerline.llm.id_files import WordIds, read_id_files, write_id_files
 from ledgerline.llm.token_counts import PieceCounts, count_tokens
 from ledgerline.llm.token_ids import TextEncoder, decode_ids, encode_texts
 
@@ -108,3 +108,15 @@ def test_simple8b_round_trip(values, data):
 def test_small_integers_share_words():
     assert len(simple8b.pack(np.ones(600, dtype=np.uint64))[0]) == 10
     assert len(simple8b.pack(np.full(600, 2**15 - 1, dtype=np.uint64))[0]) == 150
+
+
+def test_a_word_is_encoded_once_whatever_signs_follow_it(tokenizer_file, monkeypatch):
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordIds(file.read())
+    texts = ["Größe", "Größe, Größe&&& größe.", "x_ x's, x' (x) Größe,%%"]
+    whole = encoder._packed(texts)
+    encoder.encode(["Größe , . &&& ,%%"])
+    asked, packed = [], encoder._packed
+    monkeypatch.setattr(encoder, "_packed", lambda words: asked.extend(words) or packed(words))
+    assert encoder.encode(texts[:1] + ["Größe, Größe&&&"]) and asked == []
+    assert encoder.encode(texts) == whole
